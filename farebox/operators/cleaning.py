@@ -39,15 +39,22 @@ def fare_records(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
 
     Columns: ``keep``, ``is_header``, ``reason`` (null for a countable trip)
     and the fields of :data:`farebox.schema.FARE_FIELDS`.
+
+    The parsed row is emitted through a one-element ``inline`` generator.
+    A filter on ``reason`` then stays above the parse: without the generator
+    the optimizer pushes the filter below the projection by inlining the
+    whole parse into it, so every line would be split and matched twice
+    (about five times as much work on the line-loading jobs).
     """
     split = _split(lines, line_col, keep)
     fields = F.col(_FIELDS)
-    return split.select(
+    parsed = F.struct(
         *keep,
         is_header(fields).alias("is_header"),
         reject_reason(F.col(_CLEAN), fields).alias("reason"),
         *typed_fields(fields),
     )
+    return split.select(F.inline(F.array(parsed)))
 
 
 def drop_header_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -85,9 +92,8 @@ def quarantine_lines(
     keep: Sequence[str] = ("line_id", "file_name", "line_no"),
 ) -> DataFrame:
     """Every line the loaders discard, as stored, with the first reason that applies."""
-    split = _split(lines, line_col, [*keep, line_col])
-    reason = reject_reason(F.col(_CLEAN), F.col(_FIELDS))
-    return split.select(*keep, line_col, reason.alias("reason")).where(F.col("reason").isNotNull())
+    records = fare_records(lines, line_col, [*keep, line_col])
+    return records.where(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
 
 
 def line_quality_by_file(lines: DataFrame, line_col: str = "line", file_col: str = "file_name") -> DataFrame:
@@ -97,7 +103,9 @@ def line_quality_by_file(lines: DataFrame, line_col: str = "line", file_col: str
     to ``lines``.
     """
     split = _split(lines, line_col, [file_col])
-    outcomes = split.select(file_col, reject_reason(F.col(_CLEAN), F.col(_FIELDS)).alias("reason"))
+    outcome = F.struct(F.col(file_col), reject_reason(F.col(_CLEAN), F.col(_FIELDS)).alias("reason"))
+    # Evaluated once per line (see fare_records), then counted many ways.
+    outcomes = split.select(F.inline(F.array(outcome)))
     counts = [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
     return outcomes.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("lines"),
