@@ -13,6 +13,7 @@ from farebox.operators.cleaning import (
     parse_trips,
     quarantine_lines,
 )
+from farebox.operators.quality import arrival_lag_by_file, driver_id_variants, loose_driver_id, revenue_by_month
 from farebox.operators.ranking import top_k_per_group, top_k_totals
 from farebox.operators.revenue import (
     counted_trips,
@@ -40,6 +41,10 @@ __all__ = [
     "approx_distinct_drivers_by_date",
     "approx_revenue_by_date_sample",
     "approx_top_drivers",
+    "arrival_lag_by_file",
+    "driver_id_variants",
+    "loose_driver_id",
+    "revenue_by_month",
     "counted_trips",
     "drop_header_rows",
     "drop_malformed_rows",

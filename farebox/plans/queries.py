@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import approx, cleaning, ranking, revenue, totals
+from farebox.operators import approx, cleaning, quality, ranking, revenue, totals
 from farebox.plans import jobs
 from farebox.session import shared_output_path
 from farebox.sources.tables import read_fare_lines, read_total_lines, read_trip_fares
@@ -112,6 +112,16 @@ def approx_revenue_by_date_sample(spark: SparkSession, tables_dir: str) -> DataF
     return approx.approx_revenue_by_date_sample(read_trip_fares(spark, tables_dir))
 
 
+def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact revenue and trips per calendar month of pickup."""
+    return quality.revenue_by_month(read_trip_fares(spark, tables_dir))
+
+
+def driver_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver ids written in several ways, with what each spelling earned."""
+    return quality.driver_id_variants(read_trip_fares(spark, tables_dir))
+
+
 def sink_totals_tsv(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Date totals written as headerless ``yyyy-MM-dd<TAB>revenue`` text, read back."""
     out = _out(spark, output_path, "date_totals")
@@ -152,6 +162,11 @@ def line_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.line_quality_by_file(read_fare_lines(spark, tables_dir))
 
 
+def arrival_lag_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, how late its trips arrive."""
+    return quality.arrival_lag_by_file(read_fare_lines(spark, tables_dir))
+
+
 def load_trip_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Write the typed trip table from the raw fare lines and return it."""
     return jobs.load_trip_table(read_fare_lines(spark, tables_dir), _out(spark, output_path, "trip_table"))

@@ -1,7 +1,7 @@
 -- Every fare line with its cleaned text, its fields, its first reject reason
 -- and the eleven typed fields.  Used as a common table expression.
 fare_line_clean AS (
-    SELECT line_id, file_name, line_no, line,
+    SELECT line_id, file_name, line_no, arrived_at, line,
            regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r\z', '') AS c
     FROM fare_lines
 ),
@@ -9,7 +9,7 @@ fare_line_split AS (
     SELECT *, string_split(c, ',') AS f FROM fare_line_clean
 ),
 fare_line_typed AS (
-    SELECT line_id, file_name, line_no, line, c, f,
+    SELECT line_id, file_name, line_no, arrived_at, line, c, f,
            coalesce(f[1] = 'medallion', false) AS is_header,
            f[1] AS medallion,
            f[2] AS hack_license,
