@@ -62,7 +62,6 @@ def main(argv: list[str] | None = None) -> int:
     if args.command in ("top-drivers", "top-drivers-from-fares"):
         for row in result.collect():
             print(f"{row.rank}\t{row.hack_license}\t{row.revenue}")
-    spark.stop()
     return 0
 
 

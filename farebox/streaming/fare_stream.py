@@ -1,9 +1,11 @@
 """Incremental fare processing over a landing folder of arriving files.
 
-New fare lines land as Parquet files with the fare-lines layout
-(``line_id, file_name, line_no, arrived_at, line``); Spark's file source
-picks up each new file once, in modification-time order, and records its
-progress in the checkpoint folder.
+New fare lines land either as Parquet files with the fare-lines layout
+(``line_id, file_name, line_no, arrived_at, line``) or, for the totals and
+the leaderboard, as the delivered CSV text files themselves
+(``source_format="text"``).  Spark's file source picks up each new file
+once, in modification-time order, and records its progress in the
+checkpoint folder.
 
 Exactly-once output comes from two Structured Streaming guarantees:
 
@@ -30,12 +32,26 @@ from farebox.schema import FARE_COLUMNS, FARE_LINE_SCHEMA
 BATCH_COLUMN = "batch_id"
 
 
-def fare_line_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of fare lines from the Parquet files under ``landing_path``."""
-    reader = spark.readStream.schema(FARE_LINE_SCHEMA).option("latestFirst", "false")
+def fare_line_stream(
+    spark: SparkSession,
+    landing_path: str,
+    max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
+) -> DataFrame:
+    """Streaming DataFrame of fare lines arriving under ``landing_path``.
+
+    ``parquet``: files with the fare-lines layout.  ``text``: delivered CSV
+    files; each row is one line with its ``file_name`` (no ``line_id``).
+    """
+    reader = spark.readStream.option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_path)
+    if source_format == "parquet":
+        return reader.schema(FARE_LINE_SCHEMA).parquet(landing_path)
+    if source_format == "text":
+        lines = reader.format("text").load(landing_path)
+        return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    raise ValueError(f"unknown source format {source_format!r}")
 
 
 def _valid_trips(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
@@ -111,6 +127,7 @@ def start_revenue_totals(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Keep exact revenue per date (``by="date"``) or per driver (``by="driver"``) current.
 
@@ -121,7 +138,7 @@ def start_revenue_totals(
     into the current table.
     """
     key = _KEYS[by]
-    trips = _valid_trips(fare_line_stream(spark, landing_path, max_files_per_trigger), keep=())
+    trips = _valid_trips(fare_line_stream(spark, landing_path, max_files_per_trigger, source_format), keep=())
     keyed = trips.select(pickup_date() if by == "date" else F.col(key), "total_amount")
     totals = keyed.groupBy(key).agg(F.sum("total_amount").alias("amount"))
 
@@ -152,6 +169,7 @@ def start_top_drivers(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Replace the top-``k`` driver leaderboard after every arrival.
 
@@ -161,7 +179,7 @@ def start_top_drivers(
     Refunds can lower a total, which is why the ranking is recomputed from
     all totals rather than patched.
     """
-    trips = _valid_trips(fare_line_stream(spark, landing_path, max_files_per_trigger), keep=())
+    trips = _valid_trips(fare_line_stream(spark, landing_path, max_files_per_trigger, source_format), keep=())
     drivers = trips.where(F.col("hack_license") != F.lit(""))
     totals = drivers.groupBy("hack_license").agg(F.sum("total_amount").alias("amount"))
 
@@ -211,6 +229,7 @@ def start_watermarked_daily_revenue(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Daily revenue that is emitted once per date, when the date is final.
 
@@ -220,7 +239,7 @@ def start_watermarked_daily_revenue(
     after their date was finalized are dropped, which keeps the state
     bounded: only dates within ``delay`` of the newest pickup are held.
     """
-    trips = _valid_trips(fare_line_stream(spark, landing_path, max_files_per_trigger), keep=())
+    trips = _valid_trips(fare_line_stream(spark, landing_path, max_files_per_trigger, source_format), keep=())
     daily = (
         trips.select(event_time("pickup_datetime"), pickup_date(), "total_amount")
         .withWatermark("event_time", delay)

@@ -92,3 +92,27 @@ def test_watermark_finalizes_each_date_once(spark, run_dir):
     # still open because nothing later has arrived.
     assert {"2013-01-01": 60.0, "2013-01-02": 85.1}.items() <= {str(r.pickup_date): r.revenue for r in got}.items()
     assert "2013-12-31" not in dates
+
+
+def test_totals_from_delivered_csv_files(spark, run_dir):
+    from tests.fare_files import DATE_TOTALS, DRIVER_TOTALS, FILES, write_files
+
+    staged = write_files(os.path.join(run_dir, "staged"), bom=True, crlf=True)
+    landing = os.path.join(run_dir, "landing")
+    os.makedirs(landing)
+    results = {}
+    for by in ("date", "driver"):
+        out, cp = os.path.join(run_dir, f"out_{by}"), os.path.join(run_dir, f"cp_{by}")
+        results[by] = (out, cp)
+    names = sorted(FILES)
+    for wave in (names[:1], names[1:]):
+        for i, name in enumerate(wave):
+            target = os.path.join(landing, name)
+            os.rename(os.path.join(staged, name), target)
+            os.utime(target, (1_000_000 + names.index(name), 1_000_000 + names.index(name)))
+        for by, (out, cp) in results.items():
+            streaming.start_revenue_totals(spark, landing, by, out, cp, 1, source_format="text").awaitTermination()
+    by_date = {str(r.pickup_date): r.revenue for r in streaming.read_current_totals(spark, results["date"][0], "date").collect()}
+    by_driver = {r.hack_license: r.revenue for r in streaming.read_current_totals(spark, results["driver"][0], "driver").collect()}
+    assert by_date == DATE_TOTALS
+    assert by_driver == DRIVER_TOTALS
