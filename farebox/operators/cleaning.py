@@ -34,6 +34,19 @@ def _split(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
     return cleaned.select(*keep, _CLEAN, split_fields(F.col(_CLEAN)).alias(_FIELDS))
 
 
+def _typed(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
+    """Keep columns, the header flag, the reject reason and the typed fields.
+
+    One projection, so Spark computes each shared piece (a stripped amount,
+    a parsed time) once per line.
+    """
+    split = _split(lines, line_col, keep)
+    fields = F.col(_FIELDS)
+    typed = split.select(*keep, _CLEAN, _FIELDS, *typed_fields(fields))
+    reason = reject_reason(F.col(_CLEAN), F.col(_FIELDS), F.col("pickup_datetime"), F.col("total_amount"))
+    return typed.select(*keep, is_header(F.col(_FIELDS)).alias("is_header"), reason.alias("reason"), *FARE_COLUMNS)
+
+
 def fare_records(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
     """Every line with its reject reason and its eleven typed fields.
 
@@ -46,15 +59,8 @@ def fare_records(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     whole parse into it, so every line would be split and matched twice
     (about five times as much work on the line-loading jobs).
     """
-    split = _split(lines, line_col, keep)
-    fields = F.col(_FIELDS)
-    parsed = F.struct(
-        *keep,
-        is_header(fields).alias("is_header"),
-        reject_reason(F.col(_CLEAN), fields).alias("reason"),
-        *typed_fields(fields),
-    )
-    return split.select(F.inline(F.array(parsed)))
+    typed = _typed(lines, line_col, keep)
+    return typed.select(F.inline(F.array(F.struct(*typed.columns))))
 
 
 def drop_header_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -102,10 +108,9 @@ def line_quality_by_file(lines: DataFrame, line_col: str = "line", file_col: str
     One aggregation with map-side partial counts; the outcome counts add up
     to ``lines``.
     """
-    split = _split(lines, line_col, [file_col])
-    outcome = F.struct(F.col(file_col), reject_reason(F.col(_CLEAN), F.col(_FIELDS)).alias("reason"))
+    typed = _typed(lines, line_col, [file_col])
     # Evaluated once per line (see fare_records), then counted many ways.
-    outcomes = split.select(F.inline(F.array(outcome)))
+    outcomes = typed.select(F.inline(F.array(F.struct(file_col, "reason"))))
     counts = [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]
     return outcomes.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("lines"),
