@@ -171,6 +171,7 @@ def dev_subset_lines(lines: DataFrame, output_path: str, n: int = 1000) -> DataF
     sample = lines.where((F.col("file_name") == first) & (F.col("line_no") <= n)).select(
         "line_id", "line_no", "line"
     )
-    # At most n rows: one task writes them in order.
-    sample.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(output_path)
+    # At most n rows reach one task, which writes them in order.  A shuffle
+    # (not coalesce) keeps the scan and filter spread over all tasks.
+    sample.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(output_path)
     return sample

@@ -42,10 +42,10 @@ def write_ranked_tsv(ranked: DataFrame, key: str, path: str, revenue: str = "rev
     """Write a small ranked list as one file, smallest revenue (largest rank) first.
 
     The input is a top-k result, so it holds at most k rows and one task
-    writes it.
+    writes it; the shuffle to that task keeps everything before it parallel.
     """
     (
-        ranked.coalesce(1)
+        ranked.repartition(1)
         .sortWithinPartitions(F.col(rank).desc())
         .select(format_total(F.col(key), F.col(revenue)).alias("value"))
         .write.mode("errorifexists")

@@ -186,7 +186,7 @@ def start_top_drivers(
     def write_leaderboard(batch: DataFrame, batch_id: int) -> None:
         revenue = batch.select("hack_license", F.col("amount").cast("double").alias("revenue"))
         ranked = top_k_totals(revenue, "hack_license", k)
-        ranked.coalesce(1).write.mode("overwrite").parquet(_batch_path(output_path, batch_id))
+        ranked.repartition(1).write.mode("overwrite").parquet(_batch_path(output_path, batch_id))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_leaderboard)
     return _start(writer, checkpoint_path, available_now, processing_time)
