@@ -25,6 +25,12 @@ DEFAULT_CONF = {
     # very large inputs; small inputs are still split across all cores.
     "spark.sql.files.maxPartitionBytes": "512m",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming totals keep one state row per driver or date: RocksDB holds
+    # millions of keys off the JVM heap and checkpoints only the changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -116,3 +116,17 @@ def test_totals_from_delivered_csv_files(spark, run_dir):
     by_driver = {r.hack_license: r.revenue for r in streaming.read_current_totals(spark, results["driver"][0], "driver").collect()}
     assert by_date == DATE_TOTALS
     assert by_driver == DRIVER_TOTALS
+
+
+def test_session_defaults_run_a_stateful_stream(spark, run_dir):
+    # build_session reuses the running session and applies the job defaults,
+    # including the RocksDB state store.
+    from farebox.session import build_session
+    from tests.fare_files import DRIVER_TOTALS, write_files
+
+    session = build_session()
+    landing = write_files(os.path.join(run_dir, "landing"))
+    out, cp = os.path.join(run_dir, "out"), os.path.join(run_dir, "cp")
+    streaming.start_revenue_totals(session, landing, "driver", out, cp, source_format="text").awaitTermination()
+    got = {r.hack_license: r.revenue for r in streaming.read_current_totals(session, out, "driver").collect()}
+    assert got == DRIVER_TOTALS
