@@ -119,3 +119,18 @@ def test_trips_from_files_ignore_file_order(spark, run_dir):
     parts = [os.path.join(fares, name) for name in FILES]
     two = jobs.trips_from_files(spark, list(reversed(parts))).agg(F.sum("total_amount")).first()[0]
     assert one == two
+
+
+def test_saved_totals_round_trip_where_finite(spark, data_dir, run_dir):
+    # Saved totals files rebuilt from the table, read, written again, read again.
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.01", "total_lines.parquet")).orderBy("line_id").collect()
+    folder = os.path.join(run_dir, "saved")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "r-00000"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("".join(r.line + "\n" for r in lines))
+    first = read_totals_tsv(spark, folder).select("hack_license", "revenue")
+    write_totals_tsv(first, "hack_license", os.path.join(run_dir, "again"), num_files=4)
+    second = read_totals_tsv(spark, os.path.join(run_dir, "again")).select("hack_license", "revenue")
+    finite = "revenue is not null and not isnan(revenue) and abs(revenue) != double('inf')"
+    assert sorted(first.where(finite).collect()) == sorted(second.where(finite).collect())
+    assert first.count() == len(lines)

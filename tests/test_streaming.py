@@ -130,3 +130,28 @@ def test_session_defaults_run_a_stateful_stream(spark, run_dir):
     streaming.start_revenue_totals(session, landing, "driver", out, cp, source_format="text").awaitTermination()
     got = {r.hack_license: r.revenue for r in streaming.read_current_totals(session, out, "driver").collect()}
     assert got == DRIVER_TOTALS
+
+
+def test_late_trip_after_finalized_date_is_dropped(spark, run_dir):
+    # Made-up deliveries: January, then March (moves the watermark past
+    # January), then a late January trip.
+    base = "M1,H1,V1,{},CSH,1,0,0,0,0,{}"
+    waves = [
+        [base.format("2013-01-05 10:00:00", "10"), base.format("2013-01-06 10:00:00", "20")],
+        [base.format("2013-03-01 10:00:00", "5")],
+        [base.format("2013-01-05 11:00:00", "1000")],
+    ]
+    landing = os.path.join(run_dir, "landing")
+    out, cp = os.path.join(run_dir, "out"), os.path.join(run_dir, "cp")
+    line_id = 0
+    for i, wave in enumerate(waves):
+        rows = []
+        for n, text in enumerate(wave, start=1):
+            rows.append((line_id, f"wave{i}.csv", n, None, text))
+            line_id += 1
+        staged = os.path.join(run_dir, f"staged{i}")
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(staged)
+        _deliver(staged, landing, i)
+        streaming.start_watermarked_daily_revenue(spark, landing, out, cp, delay="1 day").awaitTermination()
+    got = {str(r.pickup_date): r.revenue for r in streaming.read_final_daily_revenue(spark, out).collect()}
+    assert got == {"2013-01-05": 10.0, "2013-01-06": 20.0}
