@@ -69,7 +69,8 @@ def drop_header_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     A header is a line whose text before the first comma, after a leading
     U+FEFF, is exactly ``medallion`` (case-sensitive and untrimmed).
     """
-    no_bom = F.regexp_replace(F.col(line_col), "\\A\ufeff", "")
+    line = F.col(line_col)
+    no_bom = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
     return lines.where(F.substring_index(no_bom, ",", 1) != F.lit(HEADER_FIRST_FIELD))
 
 
