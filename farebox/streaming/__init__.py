@@ -6,6 +6,7 @@ from farebox.streaming.fare_stream import (
     read_final_daily_revenue,
     read_leaderboard,
     read_trip_table,
+    snapshot_totals,
     start_revenue_totals,
     start_top_drivers,
     start_trip_table,
@@ -18,6 +19,7 @@ __all__ = [
     "read_final_daily_revenue",
     "read_leaderboard",
     "read_trip_table",
+    "snapshot_totals",
     "start_revenue_totals",
     "start_top_drivers",
     "start_trip_table",

@@ -149,14 +149,74 @@ def start_revenue_totals(
     return _start(writer, checkpoint_path, available_now, processing_time)
 
 
-def read_current_totals(spark: SparkSession, output_path: str, by: str) -> DataFrame:
-    """Current ``(key, revenue)`` rows: each key's value from its latest change set."""
-    key = _KEYS[by]
+SNAPSHOT_COLUMN = "upto_batch"
+
+
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
+def _versions(
+    spark: SparkSession, output_path: str, key: str, snapshot_path: str | None, upto: int | None = None
+) -> DataFrame:
+    """``(key, amount, version)`` rows: the newest snapshot, then later change sets.
+
+    Filters on ``batch_id`` prune change-set folders before files are opened.
+    """
     changes = spark.read.parquet(output_path)
-    latest = changes.groupBy(key).agg(F.max_by("amount", BATCH_COLUMN).alias("amount"))
+    if upto is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    versions = changes.select(key, "amount", F.col(BATCH_COLUMN).cast("long").alias("version"))
+    if snapshot_path is None or not _folder_exists(spark, snapshot_path):
+        return versions
+    snapshots = spark.read.parquet(snapshot_path)
+    newest = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    base = snapshots.where(F.col(SNAPSHOT_COLUMN) == F.lit(newest)).select(
+        key, "amount", F.lit(newest).cast("long").alias("version")
+    )
+    return base.unionByName(versions.where(F.col("version") > F.lit(newest)))
+
+
+def _fold(versions: DataFrame, key: str) -> DataFrame:
+    return versions.groupBy(key).agg(F.max_by("amount", "version").alias("amount"))
+
+
+def read_current_totals(
+    spark: SparkSession,
+    output_path: str,
+    by: str,
+    snapshot_path: str | None = None,
+) -> DataFrame:
+    """Current ``(key, revenue)`` rows: each key's value from its latest change set.
+
+    With ``snapshot_path`` the fold starts from the newest snapshot written
+    by :func:`snapshot_totals` and reads only the change sets after it, so
+    reading stays proportional to recent activity.
+    """
+    key = _KEYS[by]
+    latest = _fold(_versions(spark, output_path, key, snapshot_path), key)
     return latest.select(key, F.col("amount").cast("double").alias("revenue"))
 
 
+def snapshot_totals(spark: SparkSession, output_path: str, by: str, snapshot_path: str) -> int:
+    """Fold the change sets so far into a new snapshot folder; return its batch id.
+
+    Each snapshot is a new ``upto_batch=<n>`` folder holding every key's
+    exact total as of micro-batch ``n``; nothing is deleted.  It can run
+    while the stream keeps writing: change sets after ``n`` are left for
+    later reads.
+    """
+    key = _KEYS[by]
+    upto = spark.read.parquet(output_path).agg(F.max(BATCH_COLUMN)).first()[0]
+    if upto is None:
+        raise ValueError("no change sets to snapshot")
+    folded = _fold(_versions(spark, output_path, key, snapshot_path, upto=int(upto)), key)
+    folded.write.mode("errorifexists").parquet(f"{snapshot_path.rstrip('/')}/{SNAPSHOT_COLUMN}={upto}")
+    return int(upto)
+
+
 # Leaderboard -------------------------------------------------------------------
 
 

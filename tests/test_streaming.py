@@ -155,3 +155,26 @@ def test_late_trip_after_finalized_date_is_dropped(spark, run_dir):
         streaming.start_watermarked_daily_revenue(spark, landing, out, cp, delay="1 day").awaitTermination()
     got = {str(r.pickup_date): r.revenue for r in streaming.read_final_daily_revenue(spark, out).collect()}
     assert got == {"2013-01-05": 10.0, "2013-01-06": 20.0}
+
+
+def test_snapshots_bound_the_fold(spark, run_dir):
+    from tests.fare_files import DRIVER_TOTALS, FILES, write_files
+
+    staged = write_files(os.path.join(run_dir, "staged"))
+    landing = os.path.join(run_dir, "landing")
+    os.makedirs(landing)
+    out, cp, snaps = (os.path.join(run_dir, n) for n in ("out", "cp", "snapshots"))
+    for i, name in enumerate(sorted(FILES)):
+        os.rename(os.path.join(staged, name), os.path.join(landing, name))
+        os.utime(os.path.join(landing, name), (1_000_000 + i, 1_000_000 + i))
+        streaming.start_revenue_totals(spark, landing, "driver", out, cp, source_format="text").awaitTermination()
+        if i == 1:
+            upto = streaming.snapshot_totals(spark, out, "driver", snaps)
+            assert upto >= 1
+    plain = streaming.read_current_totals(spark, out, "driver")
+    snapped = streaming.read_current_totals(spark, out, "driver", snapshot_path=snaps)
+    assert sorted(plain.collect()) == sorted(snapped.collect())
+    assert {r.hack_license: r.revenue for r in snapped.collect()} == DRIVER_TOTALS
+    # Change sets up to the snapshot are pruned from the read.
+    plan = snapped._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
