@@ -99,10 +99,12 @@ def parse_pickup(text: Column) -> Column:
     return F.when(exact, parsed)
 
 
-def typed_fields(fields: Column) -> list[Column]:
-    """The eleven fare fields of a split line, typed and named."""
+def typed_fields(fields: Column, names=None) -> list[Column]:
+    """The fare fields of a split line, typed and named (all eleven by default)."""
     out = []
     for index, (name, kind) in enumerate(FARE_FIELDS):
+        if names is not None and name not in names:
+            continue
         raw = field(fields, index)
         if kind == "text":
             out.append(raw.alias(name))

@@ -34,24 +34,36 @@ def _split(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
     return cleaned.select(*keep, _CLEAN, split_fields(F.col(_CLEAN)).alias(_FIELDS))
 
 
-def _typed(lines: DataFrame, line_col: str, keep: Sequence[str]) -> DataFrame:
-    """Keep columns, the header flag, the reject reason and the typed fields.
+# The fields the reject reason needs; they are always parsed.
+_CHECKED = ("pickup_datetime", "total_amount")
+
+
+def _typed(lines: DataFrame, line_col: str, keep: Sequence[str], columns: Sequence[str] = FARE_COLUMNS) -> DataFrame:
+    """Keep columns, the header flag, the reject reason and the typed ``columns``.
 
     One projection, so Spark computes each shared piece (a stripped amount,
-    a parsed time) once per line.
+    a parsed time) once per line.  Fields that are not asked for are not
+    parsed at all.
     """
     split = _split(lines, line_col, keep)
-    fields = F.col(_FIELDS)
-    typed = split.select(*keep, _CLEAN, _FIELDS, *typed_fields(fields))
+    wanted = [c for c in FARE_COLUMNS if c in columns or c in _CHECKED]
+    typed = split.select(*keep, _CLEAN, _FIELDS, *typed_fields(F.col(_FIELDS), wanted))
     reason = reject_reason(F.col(_CLEAN), F.col(_FIELDS), F.col("pickup_datetime"), F.col("total_amount"))
-    return typed.select(*keep, is_header(F.col(_FIELDS)).alias("is_header"), reason.alias("reason"), *FARE_COLUMNS)
+    out = [c for c in FARE_COLUMNS if c in columns]
+    return typed.select(*keep, is_header(F.col(_FIELDS)).alias("is_header"), reason.alias("reason"), *out)
 
 
-def fare_records(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Every line with its reject reason and its eleven typed fields.
+def fare_records(
+    lines: DataFrame,
+    line_col: str = "line",
+    keep: Sequence[str] = ("line_id",),
+    columns: Sequence[str] = FARE_COLUMNS,
+) -> DataFrame:
+    """Every line with its reject reason and its typed fields.
 
     Columns: ``keep``, ``is_header``, ``reason`` (null for a countable trip)
-    and the fields of :data:`farebox.schema.FARE_FIELDS`.
+    and the fare fields named in ``columns`` (all eleven by default), in
+    their schema order.
 
     The parsed row is emitted through a one-element ``inline`` generator.
     A filter on ``reason`` then stays above the parse: without the generator
@@ -59,7 +71,7 @@ def fare_records(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     whole parse into it, so every line would be split and matched twice
     (about five times as much work on the line-loading jobs).
     """
-    typed = _typed(lines, line_col, keep)
+    typed = _typed(lines, line_col, keep, columns)
     return typed.select(F.inline(F.array(F.struct(*typed.columns))))
 
 
@@ -84,13 +96,22 @@ def parse_trips(lines: DataFrame, line_col: str = "line", keep: Sequence[str] =
     return records.where(~F.col("is_header")).select(*keep, *FARE_COLUMNS)
 
 
-def drop_malformed_rows(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
+def drop_malformed_rows(
+    lines: DataFrame,
+    line_col: str = "line",
+    keep: Sequence[str] = ("line_id",),
+    columns: Sequence[str] = FARE_COLUMNS,
+) -> DataFrame:
     """Countable trips only: no header, at least eleven fields, a real pickup
     time and a finite total.  Other unreadable amounts become null and the
     trip stays.  Input made only of bad lines gives no rows and no error.
+
+    ``columns`` names the fare fields to return (all eleven by default); a
+    job that needs only a few of them skips parsing the rest.
     """
-    records = fare_records(lines, line_col, keep)
-    return records.where(F.col("reason").isNull()).select(*keep, *FARE_COLUMNS)
+    records = fare_records(lines, line_col, keep, columns)
+    out = [c for c in FARE_COLUMNS if c in columns]
+    return records.where(F.col("reason").isNull()).select(*keep, *out)
 
 
 def quarantine_lines(
@@ -99,7 +120,7 @@ def quarantine_lines(
     keep: Sequence[str] = ("line_id", "file_name", "line_no"),
 ) -> DataFrame:
     """Every line the loaders discard, as stored, with the first reason that applies."""
-    records = fare_records(lines, line_col, [*keep, line_col])
+    records = fare_records(lines, line_col, [*keep, line_col], columns=())
     return records.where(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
 
 
@@ -109,7 +130,7 @@ def line_quality_by_file(lines: DataFrame, line_col: str = "line", file_col: str
     One aggregation with map-side partial counts; the outcome counts add up
     to ``lines``.
     """
-    typed = _typed(lines, line_col, [file_col])
+    typed = _typed(lines, line_col, [file_col], columns=())
     # Evaluated once per line (see fare_records), then counted many ways.
     outcomes = typed.select(F.inline(F.array(F.struct(file_col, "reason"))))
     counts = [F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REJECT_REASONS]

@@ -32,7 +32,7 @@ def arrival_lag_by_file(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``last_pickup``, ``max_lag_days`` (days from the earliest pickup to
     arrival) and ``late_trips``.
     """
-    records = fare_records(lines, line_col, keep=("file_name", "arrived_at"))
+    records = fare_records(lines, line_col, keep=("file_name", "arrived_at"), columns=("pickup_datetime",))
     trips = records.where(F.col("reason").isNull())
     covered_month = F.add_months(F.trunc(F.to_date("arrived_at"), "month"), -1)
     is_late = F.trunc(F.to_date("pickup_datetime"), "month") < covered_month

@@ -33,10 +33,16 @@ from farebox.sources.totals_tsv import (
 DEFAULT_SHARDS = 8
 
 
-def trips_from_files(spark: SparkSession, input_paths: str | Iterable[str]) -> DataFrame:
+# Fields the revenue jobs use; the other amounts are not parsed.
+REVENUE_FIELDS = ("medallion", "hack_license", "pickup_datetime", "total_amount")
+
+
+def trips_from_files(
+    spark: SparkSession, input_paths: str | Iterable[str], columns: Iterable[str] = REVENUE_FIELDS
+) -> DataFrame:
     """Countable trips from every delivered fare file under ``input_paths``."""
     lines = read_lines(spark, input_paths).select("file_name", "value")
-    return drop_malformed_rows(lines, line_col="value", keep=("file_name",))
+    return drop_malformed_rows(lines, line_col="value", keep=("file_name",), columns=tuple(columns))
 
 
 def daily_revenue_job(

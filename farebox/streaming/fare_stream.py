@@ -54,9 +54,14 @@ def fare_line_stream(
     raise ValueError(f"unknown source format {source_format!r}")
 
 
-def _valid_trips(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    records = fare_records(lines, keep=keep)
-    return records.where(F.col("reason").isNull()).select(*keep, *FARE_COLUMNS)
+# Fields the running totals use; the other amounts are not parsed.
+_TOTALS_FIELDS = ("hack_license", "pickup_datetime", "total_amount")
+
+
+def _valid_trips(lines: DataFrame, keep: tuple[str, ...], columns=_TOTALS_FIELDS) -> DataFrame:
+    records = fare_records(lines, keep=keep, columns=columns)
+    out = [c for c in FARE_COLUMNS if c in columns]
+    return records.where(F.col("reason").isNull()).select(*keep, *out)
 
 
 def _batch_path(path: str, batch_id: int) -> str:
