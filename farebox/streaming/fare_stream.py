@@ -20,6 +20,7 @@ Readers (``read_*``) turn those per-batch folders into the current table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -157,10 +158,14 @@ def start_revenue_totals(
 SNAPSHOT_COLUMN = "upto_batch"
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def _read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame | None:
+    """The snapshot table, or None before the first snapshot was written."""
+    try:
+        return spark.read.parquet(snapshot_path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _versions(
@@ -174,9 +179,9 @@ def _versions(
     if upto is not None:
         changes = changes.where(F.col(BATCH_COLUMN) <= F.lit(upto))
     versions = changes.select(key, "amount", F.col(BATCH_COLUMN).cast("long").alias("version"))
-    if snapshot_path is None or not _folder_exists(spark, snapshot_path):
+    snapshots = None if snapshot_path is None else _read_snapshots(spark, snapshot_path)
+    if snapshots is None:
         return versions
-    snapshots = spark.read.parquet(snapshot_path)
     newest = snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
     base = snapshots.where(F.col(SNAPSHOT_COLUMN) == F.lit(newest)).select(
         key, "amount", F.lit(newest).cast("long").alias("version")
