@@ -13,7 +13,13 @@ from farebox.operators.cleaning import (
     parse_trips,
     quarantine_lines,
 )
-from farebox.operators.quality import arrival_lag_by_file, driver_id_variants, loose_driver_id, revenue_by_month
+from farebox.operators.quality import (
+    arrival_lag_by_file,
+    driver_id_variants,
+    loose_driver_id,
+    revenue_by_month,
+    total_mismatch_by_month,
+)
 from farebox.operators.ranking import top_k_per_group, top_k_totals
 from farebox.operators.revenue import (
     counted_trips,
@@ -45,6 +51,7 @@ __all__ = [
     "driver_id_variants",
     "loose_driver_id",
     "revenue_by_month",
+    "total_mismatch_by_month",
     "counted_trips",
     "drop_header_rows",
     "drop_malformed_rows",

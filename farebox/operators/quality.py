@@ -8,6 +8,9 @@
   variants split one driver's revenue; this view shows by how much.
 * ``revenue_by_month`` rolls daily revenue up to calendar months with the
   number of trips, the report a monthly delivery is checked against.
+* ``total_mismatch_by_month`` counts trips whose total differs from the sum
+  of fare, surcharge, tax, tip and tolls.  Revenue always uses the total as
+  given; this shows how far the two readings drift apart.
 """
 
 from __future__ import annotations
@@ -85,3 +88,22 @@ def revenue_by_month(trips: DataFrame) -> DataFrame:
         .groupBy(month)
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("double").alias("revenue"))
     )
+
+
+def total_mismatch_by_month(trips: DataFrame) -> DataFrame:
+    """Per pickup month: trips whose total is not the sum of its parts.
+
+    Only counted trips with all five other amounts present are compared.
+    Columns: ``pickup_month``, ``compared`` (trips compared),
+    ``mismatched`` and ``difference`` (exact sum of total minus parts, as a
+    double).
+    """
+    parts = ["fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount"]
+    complete = counted_trips(trips).where(F.greatest(*[F.col(p).isNull() for p in parts]) == F.lit(False))
+    gap = F.col("total_amount") - sum((F.col(p) for p in parts[1:]), F.col(parts[0]))
+    month = F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")
+    return complete.groupBy(month).agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(gap != F.lit(0)).alias("mismatched"),
+        F.sum(gap).cast("double").alias("difference"),
+    )

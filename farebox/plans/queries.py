@@ -117,6 +117,11 @@ def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.revenue_by_month(read_trip_fares(spark, tables_dir))
 
 
+def total_mismatch_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, trips whose total is not the sum of its parts."""
+    return quality.total_mismatch_by_month(read_trip_fares(spark, tables_dir))
+
+
 def driver_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver ids written in several ways, with what each spelling earned."""
     return quality.driver_id_variants(read_trip_fares(spark, tables_dir))
