@@ -47,3 +47,20 @@ def test_no_python_in_any_plan(spark, tables):
 def test_line_parse_runs_once_per_line(spark, tables):
     plan = plan_of(q.drop_malformed_rows(spark, tables))
     assert plan.count("split(") == 1
+
+
+def test_revenue_jobs_parse_only_the_fields_they_use(spark, run_dir):
+    from farebox.operators import revenue
+    from farebox.plans import jobs
+    from tests.fare_files import write_files
+
+    fares = write_files(os.path.join(run_dir, "in"))
+    plan = plan_of(revenue.revenue_by_date(jobs.trips_from_files(spark, [fares])))
+    for unused in ("fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount"):
+        assert unused not in plan
+    assert "total_amount" in plan
+
+
+def test_quarantine_parses_only_what_the_reason_needs(spark, tables):
+    plan = plan_of(q.line_quality_by_file(spark, tables))
+    assert "fare_amount" not in plan and "tip_amount" not in plan
