@@ -17,7 +17,9 @@ from farebox.operators.quality import (
     arrival_lag_by_file,
     driver_id_variants,
     loose_driver_id,
+    payment_code,
     revenue_by_month,
+    revenue_by_payment_type,
     total_mismatch_by_month,
 )
 from farebox.operators.ranking import top_k_per_group, top_k_totals
@@ -50,7 +52,9 @@ __all__ = [
     "arrival_lag_by_file",
     "driver_id_variants",
     "loose_driver_id",
+    "payment_code",
     "revenue_by_month",
+    "revenue_by_payment_type",
     "total_mismatch_by_month",
     "counted_trips",
     "drop_header_rows",

@@ -11,6 +11,8 @@
 * ``total_mismatch_by_month`` counts trips whose total differs from the sum
   of fare, surcharge, tax, tip and tolls.  Revenue always uses the total as
   given; this shows how far the two readings drift apart.
+* ``revenue_by_payment_type`` splits revenue and tips by payment method,
+  folding stray spellings of the codes together.
 """
 
 from __future__ import annotations
@@ -25,6 +27,13 @@ from farebox.operators.revenue import counted_trips
 # zero-width non-joiner, zero-width joiner, word joiner and byte-order mark.
 INVISIBLE_CHARACTERS = "\u200b\u200c\u200d\u2060\ufeff"
 
+# Full-width forms U+FF01..U+FF5E and the ASCII characters U+0021..U+007E
+# they stand for, in the same order (a fixed offset of 0xFEE0).
+FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+HALF_WIDTH = "".join(chr(c) for c in range(0x21, 0x7F))
+# Payment methods written out in words, and the codes they stand for.
+PAYMENT_WORDS = {"CASH": "CSH", "CARD": "CRD"}
+
 
 def arrival_lag_by_file(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Per delivered file: its arrival, trip span and how late its trips are.
@@ -107,3 +116,30 @@ def total_mismatch_by_month(trips: DataFrame) -> DataFrame:
         F.count_if(gap != F.lit(0)).alias("mismatched"),
         F.sum(gap).cast("double").alias("difference"),
     )
+
+
+def payment_code(col: str | Column = "payment_type") -> Column:
+    """A payment type as its code: full-width letters made ASCII, blanks
+    trimmed, upper case, and the spelled-out words mapped to their codes."""
+    col = F.col(col) if isinstance(col, str) else col
+    code = F.upper(F.trim(F.translate(col, FULL_WIDTH, HALF_WIDTH)))
+    for word, short in PAYMENT_WORDS.items():
+        code = F.when(code == F.lit(word), F.lit(short)).otherwise(code)
+    return code
+
+
+def revenue_by_payment_type(trips: DataFrame) -> DataFrame:
+    """Exact revenue, tips and trips per payment code of the counted trips.
+
+    Stray spellings (``Crd``, a padded ``CRD``, full-width ``ＣＲＤ``, ``cash``) count
+    with their code; a missing payment type is a group of its own.
+    """
+    return (
+        counted_trips(trips)
+        .groupBy(payment_code().alias("payment_type"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").cast("double").alias("revenue"),
+            F.sum("tip_amount").cast("double").alias("tips"),
+        )
+    )

@@ -117,6 +117,11 @@ def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.revenue_by_month(read_trip_fares(spark, tables_dir))
 
 
+def revenue_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, tips and trips per payment code, stray spellings folded in."""
+    return quality.revenue_by_payment_type(read_trip_fares(spark, tables_dir))
+
+
 def total_mismatch_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month, trips whose total is not the sum of its parts."""
     return quality.total_mismatch_by_month(read_trip_fares(spark, tables_dir))
