@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from farebox.schema import AMOUNT_TYPE, FARE_FIELDS, HEADER_FIRST_FIELD, MIN_FIELDS
 
+# The accepted forms, stated as patterns.  parse_pickup and parse_amount
+# accept exactly these (and only real times / values that fit the type)
+# without running a regular expression per row.
 # Written pickup time: exactly yyyy-MM-dd HH:mm:ss, ASCII digits only.
 PICKUP_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A finite decimal number: optional sign, digits with an optional point,
