@@ -117,3 +117,12 @@ def test_only_bad_lines_give_no_rows(spark):
     rows = [(i, "trips_3.csv", i + 1, line) for i, line in enumerate(FILES["trips_3.csv"])]
     df = spark.createDataFrame(rows, LINE_SCHEMA)
     assert cleaning.drop_malformed_rows(df).count() == 0
+
+
+def test_scan_takes_several_paths_and_patterns(spark, run_dir):
+    folder = write_files(f"{run_dir}/in")
+    by_pattern = scan_trip_lines(spark, [f"{folder}/trips_*.csv"]).count()
+    by_files = scan_trip_lines(spark, [f"{folder}/trips_1.csv", f"{folder}/trips_2.csv", f"{folder}/trips_3.csv"]).count()
+    one = scan_trip_lines(spark, f"{folder}/trips_1.csv").select("file_name").distinct().collect()
+    assert by_pattern == by_files == 23
+    assert [r.file_name for r in one] == ["trips_1.csv"]
