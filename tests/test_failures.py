@@ -1,5 +1,6 @@
 """Jobs survive lost tasks and crashed micro-batches without losing or repeating lines."""
 
+import json
 import os
 import subprocess
 import sys
@@ -43,7 +44,7 @@ def test_write_survives_task_loss(spark, run_dir):
         [sys.executable, "-c", RETRY_SCRIPT, out], capture_output=True, text=True, env=env, timeout=600, cwd=repo
     )
     assert done.returncode == 0, done.stderr[-2000:]
-    got = eval(done.stdout.strip().splitlines()[-1])
+    got = json.loads(done.stdout.strip().splitlines()[-1])
     lines = spark.createDataFrame(line_rows(), "line_id bigint, file_name string, line_no bigint, line string")
     from farebox.operators import cleaning
 
