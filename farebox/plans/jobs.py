@@ -8,6 +8,8 @@ only reruns its tasks.  Writers refuse an existing output folder.
 After writing, a job returns its output read back from storage.  That is
 the answer a downstream user sees, and it cuts the lineage: collecting the
 returned DataFrame reads the small output instead of rerunning the job.
+The development sample is the exception: its text file holds only the
+lines, so the job returns the selected rows with their ids.
 """
 
 from __future__ import annotations
