@@ -5,6 +5,7 @@ from farebox.streaming.fare_stream import (
     read_current_totals,
     read_final_daily_revenue,
     read_leaderboard,
+    read_quarantine,
     read_trip_table,
     snapshot_totals,
     start_revenue_totals,
@@ -18,6 +19,7 @@ __all__ = [
     "read_current_totals",
     "read_final_daily_revenue",
     "read_leaderboard",
+    "read_quarantine",
     "read_trip_table",
     "snapshot_totals",
     "start_revenue_totals",

@@ -11,9 +11,12 @@ Exactly-once output comes from two Structured Streaming guarantees:
 
 * the source offsets and any aggregation state are in the checkpoint, so a
   restarted query resumes after the last committed micro-batch;
-* every micro-batch writes its output under its own ``batch_id=<n>`` folder
-  with overwrite, so a micro-batch replayed after a crash replaces its own
-  partial output instead of adding to it.
+* the trip table uses Spark's Parquet file sink, whose own log of committed
+  files makes appends exactly-once;
+* the totals, leaderboard and finalized days are written per micro-batch
+  under their own ``batch_id=<n>`` folder with overwrite, so a micro-batch
+  replayed after a crash replaces only its own earlier output instead of
+  adding to it.
 
 Readers (``read_*``) turn those per-batch folders into the current table.
 """
@@ -31,6 +34,10 @@ from farebox.operators.revenue import pickup_date
 from farebox.schema import FARE_COLUMNS, FARE_LINE_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+# Partition column of the trip table sink and its two values.
+KIND_COLUMN = "kind"
+TRIPS = "trips"
+REJECTED = "rejected"
 
 
 def fare_line_stream(
@@ -85,38 +92,54 @@ def start_trip_table(
     spark: SparkSession,
     landing_path: str,
     table_path: str,
-    quarantine_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Append newly arrived valid lines to the typed trip table, once each.
-
-    Rejected lines go to the quarantine table with their reason.  Each
-    micro-batch is parsed once (persisted for its two writes).
+    """Append newly arrived lines, once each: valid trips to the typed trip
+    table, rejected lines with their reason to the quarantine.
+
+    Both live under ``table_path`` as the partitions ``kind=trips`` and
+    ``kind=rejected`` of one Parquet file sink, so every line is parsed once.
+    The file sink records committed files in its own log and skips a
+    micro-batch it has already written, which makes a replay after a crash
+    exactly-once without deleting anything.  Read the two tables with
+    :func:`read_trip_table` and :func:`read_quarantine`.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = fare_records(batch, keep=("line_id", "file_name", "line_no", "line")).persist()
-        try:
-            trips = records.where(F.col("reason").isNull()).select("line_id", "file_name", *FARE_COLUMNS)
-            trips.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
-            rejected = records.where(F.col("reason").isNotNull()).select(
-                "line_id", "file_name", "line_no", "line", "reason"
-            )
-            rejected.write.mode("overwrite").parquet(_batch_path(quarantine_path, batch_id))
-        finally:
-            records.unpersist()
-
     lines = fare_line_stream(spark, landing_path, max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(write_batch)
+    records = fare_records(lines, keep=("line_id", "file_name", "line_no", "line"))
+    valid = F.col("reason").isNull()
+    out = records.select(
+        F.when(valid, F.lit(TRIPS)).otherwise(F.lit(REJECTED)).alias(KIND_COLUMN),
+        "line_id",
+        "file_name",
+        F.when(~valid, F.col("line_no")).alias("line_no"),
+        F.when(~valid, F.col("line")).alias("line"),
+        "reason",
+        *[F.when(valid, F.col(c)).alias(c) for c in FARE_COLUMNS],
+    )
+    writer = (
+        out.writeStream.format("parquet")
+        .option("path", table_path)
+        .partitionBy(KIND_COLUMN)
+        .outputMode("append")
+    )
     return _start(writer, checkpoint_path, available_now, processing_time)
 
 
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed trip table written by :func:`start_trip_table`."""
-    return spark.read.parquet(table_path).drop(BATCH_COLUMN)
+    table = spark.read.parquet(table_path)
+    return table.where(F.col(KIND_COLUMN) == F.lit(TRIPS)).select("line_id", "file_name", *FARE_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rejected lines written by :func:`start_trip_table`, with their reason."""
+    table = spark.read.parquet(table_path)
+    return table.where(F.col(KIND_COLUMN) == F.lit(REJECTED)).select(
+        "line_id", "file_name", "line_no", "line", "reason"
+    )
 
 
 # Running totals ----------------------------------------------------------------

@@ -59,12 +59,12 @@ def test_crashed_micro_batch_is_replayed_once(spark, run_dir):
     df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, arrived_at timestamp_ntz, line string")
     landing = os.path.join(run_dir, "landing")
     df.withColumn("arrived_at", F.to_timestamp_ntz(F.lit("2014-01-01"))).coalesce(1).write.parquet(landing)
-    table, bad, cp = (os.path.join(run_dir, n) for n in ("trips", "bad", "cp"))
-    streaming.start_trip_table(spark, landing, table, bad, cp).awaitTermination()
+    table, cp = os.path.join(run_dir, "trips"), os.path.join(run_dir, "cp")
+    streaming.start_trip_table(spark, landing, table, cp).awaitTermination()
     # A crash after the batch was written but before it was committed: the
     # commit record is lost, so the restarted query runs the batch again.
     for name in ("0", ".0.crc"):
         os.remove(os.path.join(cp, "commits", name))
-    streaming.start_trip_table(spark, landing, table, bad, cp).awaitTermination()
+    streaming.start_trip_table(spark, landing, table, cp).awaitTermination()
     ids = [r.line_id for r in streaming.read_trip_table(spark, table).collect()]
     assert len(ids) == len(set(ids)) == 11

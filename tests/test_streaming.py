@@ -47,16 +47,17 @@ def _run_in_two_waves(spark, run_dir, start):
 
 
 def test_trip_table_exactly_once(spark, run_dir):
-    table, bad, cp = (os.path.join(run_dir, n) for n in ("trips", "bad", "cp"))
-    lines = _run_in_two_waves(
-        spark, run_dir, lambda landing: streaming.start_trip_table(spark, landing, table, bad, cp, 1)
-    )
+    table, cp = os.path.join(run_dir, "trips"), os.path.join(run_dir, "cp")
+    lines = _run_in_two_waves(spark, run_dir, lambda landing: streaming.start_trip_table(spark, landing, table, cp, 1))
     got = streaming.read_trip_table(spark, table)
     ids = [r.line_id for r in got.collect()]
     assert len(ids) == len(set(ids)) == 11
     expected = cleaning.drop_malformed_rows(lines, keep=("line_id", "file_name"))
     assert sorted(got.collect()) == sorted(expected.collect())
-    assert spark.read.parquet(bad).count() == len(line_rows()) - 11
+    rejected = streaming.read_quarantine(spark, table)
+    assert rejected.count() == len(line_rows()) - 11
+    expected_bad = cleaning.quarantine_lines(lines)
+    assert sorted(rejected.collect()) == sorted(expected_bad.collect())
 
 
 @pytest.mark.parametrize("by", ["date", "driver"])
