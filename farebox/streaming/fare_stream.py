@@ -7,22 +7,24 @@ the leaderboard, as the delivered CSV text files themselves
 once, in modification-time order, and records its progress in the
 checkpoint folder.
 
-Exactly-once output comes from two Structured Streaming guarantees:
+Exactly-once output rests on three things:
 
 * the source offsets and any aggregation state are in the checkpoint, so a
   restarted query resumes after the last committed micro-batch;
-* the trip table uses Spark's Parquet file sink, whose own log of committed
-  files makes appends exactly-once;
-* the totals, leaderboard and finalized days are written per micro-batch
-  under their own ``batch_id=<n>`` folder with overwrite, so a micro-batch
-  replayed after a crash replaces only its own earlier output instead of
-  adding to it.
+* the trip table and the finalized days use Spark's Parquet file sink,
+  whose own log of committed files makes appends exactly-once;
+* the running totals and the leaderboard are written per micro-batch under
+  ``batch_id=<n>/attempt=<id>``; a micro-batch replayed after a crash is
+  written as a new attempt with the same values, and readers use one value
+  per key and micro-batch, so nothing is ever overwritten or deleted.
 
 Readers (``read_*``) turn those per-batch folders into the current table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from farebox.operators.revenue import pickup_date
 from farebox.schema import FARE_COLUMNS, FARE_LINE_SCHEMA
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 # Partition column of the trip table sink and its two values.
 KIND_COLUMN = "kind"
 TRIPS = "trips"
@@ -72,8 +75,14 @@ def _valid_trips(lines: DataFrame, keep: tuple[str, ...], columns=_TOTALS_FIELDS
     return records.where(F.col("reason").isNull()).select(*keep, *out)
 
 
-def _batch_path(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def _attempt_path(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing micro-batch ``batch_id``.
+
+    A micro-batch replayed after a crash is written again under a new
+    attempt instead of over the old one; the readers pick one attempt per
+    micro-batch, so nothing ever has to be deleted.
+    """
+    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={uuid.uuid4().hex}"
 
 
 def _start(writer, checkpoint_path: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -172,7 +181,9 @@ def start_revenue_totals(
     totals = keyed.groupBy(key).agg(F.sum("total_amount").alias("amount"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output_path, batch_id))
+        # A replayed micro-batch holds the same values for the same keys, so
+        # a second attempt folder never changes what the fold returns.
+        batch.write.mode("errorifexists").parquet(_attempt_path(output_path, batch_id))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_changes)
     return _start(writer, checkpoint_path, available_now, processing_time)
@@ -279,7 +290,7 @@ def start_top_drivers(
     def write_leaderboard(batch: DataFrame, batch_id: int) -> None:
         revenue = batch.select("hack_license", F.col("amount").cast("double").alias("revenue"))
         ranked = top_k_totals(revenue, "hack_license", k)
-        ranked.repartition(1).write.mode("overwrite").parquet(_batch_path(output_path, batch_id))
+        ranked.repartition(1).write.mode("errorifexists").parquet(_attempt_path(output_path, batch_id))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write_leaderboard)
     return _start(writer, checkpoint_path, available_now, processing_time)
@@ -289,8 +300,11 @@ def read_leaderboard(spark: SparkSession, output_path: str) -> DataFrame:
     """The most recent leaderboard: ``hack_license, revenue, rank``, smallest first."""
     boards = spark.read.parquet(output_path)
     latest = boards.agg(F.max(BATCH_COLUMN)).scalar()
+    newest = boards.where(F.col(BATCH_COLUMN) == latest)
+    # One attempt of that micro-batch; a replay writes an identical board.
+    attempt = newest.agg(F.min(ATTEMPT_COLUMN)).scalar()
     return (
-        boards.where(F.col(BATCH_COLUMN) == latest)
+        newest.where(F.col(ATTEMPT_COLUMN) == attempt)
         .select("hack_license", "revenue", "rank")
         .orderBy(F.col("rank").desc())
     )
@@ -341,13 +355,12 @@ def start_watermarked_daily_revenue(
         .select("pickup_date", "revenue")
     )
 
-    def append_final(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(output_path, batch_id))
-
-    writer = daily.writeStream.outputMode("append").foreachBatch(append_final)
+    # Append mode emits each final date once; the file sink's commit log
+    # keeps a replayed micro-batch from adding it twice.
+    writer = daily.writeStream.format("parquet").option("path", output_path).outputMode("append")
     return _start(writer, checkpoint_path, available_now, processing_time)
 
 
 def read_final_daily_revenue(spark: SparkSession, output_path: str) -> DataFrame:
     """Finalized ``(pickup_date, revenue)`` rows written so far."""
-    return spark.read.parquet(output_path).drop(BATCH_COLUMN)
+    return spark.read.schema("pickup_date date, revenue double").parquet(output_path)

@@ -1,5 +1,6 @@
 """Jobs survive lost tasks and crashed micro-batches without losing or repeating lines."""
 
+import glob
 import json
 import os
 import subprocess
@@ -68,3 +69,19 @@ def test_crashed_micro_batch_is_replayed_once(spark, run_dir):
     streaming.start_trip_table(spark, landing, table, cp).awaitTermination()
     ids = [r.line_id for r in streaming.read_trip_table(spark, table).collect()]
     assert len(ids) == len(set(ids)) == 11
+
+
+def test_replayed_totals_batch_adds_nothing(spark, run_dir):
+    from tests.fare_files import DRIVER_TOTALS, write_files
+
+    landing = write_files(os.path.join(run_dir, "landing"))
+    out, cp = os.path.join(run_dir, "out"), os.path.join(run_dir, "cp")
+    streaming.start_revenue_totals(spark, landing, "driver", out, cp, source_format="text").awaitTermination()
+    # Lose the commit record of the only micro-batch: the restart runs it again.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(cp, "commits", name))
+    streaming.start_revenue_totals(spark, landing, "driver", out, cp, source_format="text").awaitTermination()
+    attempts = glob.glob(os.path.join(out, "batch_id=0", "attempt=*"))
+    assert len(attempts) == 2
+    got = {r.hack_license: r.revenue for r in streaming.read_current_totals(spark, out, "driver").collect()}
+    assert got == DRIVER_TOTALS
