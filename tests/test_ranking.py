@@ -103,3 +103,29 @@ def test_last_total_is_assigned_not_added(spark):
     df = spark.createDataFrame(rows, "hack_license string, revenue double, seq long")
     got = {r.hack_license: r.revenue for r in totals.last_total_per_key(df, order="seq").collect()}
     assert got == {"A": 3.0, "B": 7.0, "C": None}
+
+
+def test_rankings_match_brute_force_on_random_rows(spark):
+    import random
+
+    rng = random.Random(5)
+    values = [0.0, 1.0, 1.0, 2.5, -3.0, float("inf"), float("-inf"), 7.25]
+    rows = [
+        (f"g{rng.randrange(6)}", f"id{rng.randrange(40):02d}", rng.choice(values) + rng.choice([0.0, 0.0, 0.5]))
+        for _ in range(600)
+    ]
+    df = spark.createDataFrame(rows, "g string, hack_license string, revenue double").repartition(5)
+
+    def order(row):
+        return (-row[2], row[1])
+
+    for k in (1, 3, 7):
+        got = sorted((r.g, r.rank, r.hack_license, r.revenue) for r in ranking.top_k_per_group(df, ["g"], "hack_license", k).collect())
+        want = []
+        for group in sorted({r[0] for r in rows}):
+            best = sorted((r for r in rows if r[0] == group), key=order)[:k]
+            want += [(group, i + 1, r[1], r[2]) for i, r in enumerate(best)]
+        assert got == sorted(want)
+        overall = [(r.hack_license, r.revenue, r.rank) for r in ranking.top_k_totals(df, "hack_license", k).collect()]
+        best = sorted(rows, key=order)[:k]
+        assert overall == [(r[1], r[2], i + 1) for i, r in reversed(list(enumerate(best)))]
