@@ -134,3 +134,16 @@ def test_saved_totals_round_trip_where_finite(spark, data_dir, run_dir):
     finite = "revenue is not null and not isnan(revenue) and abs(revenue) != double('inf')"
     assert sorted(first.where(finite).collect()) == sorted(second.where(finite).collect())
     assert first.count() == len(lines)
+
+
+def test_compressed_deliveries_give_the_same_totals(spark, run_dir):
+    import gzip
+
+    plain = write_files(f"{run_dir}/plain")
+    packed = f"{run_dir}/packed"
+    os.makedirs(packed)
+    for name in FILES:
+        with open(os.path.join(plain, name), "rb") as src, gzip.open(os.path.join(packed, name + ".gz"), "wb") as dst:
+            dst.write(src.read())
+    got = {str(r.pickup_date): r.revenue for r in jobs.daily_revenue_job(spark, [packed], f"{run_dir}/daily").collect()}
+    assert got == DATE_TOTALS
