@@ -4,11 +4,18 @@
     python -m farebox driver-revenue [-r N] INPUT... OUTPUT
     python -m farebox top-drivers    [-k K] TOTALS... OUTPUT
     python -m farebox top-drivers-from-fares [-r N] [-k K] INPUT... TOTALS OUTPUT
+    python -m farebox stream-totals --by date|driver [--text] [--every T] LANDING OUTPUT CHECKPOINT
+    python -m farebox stream-trips [--every T] LANDING TABLE CHECKPOINT
 
 INPUT is a folder, file or glob of delivered fare files; TOTALS a folder of
 saved ``id<TAB>revenue`` files.  ``-r`` is the number of output shards.
 Outputs must not exist yet.  The master and resources come from
 ``spark-submit`` (or ``--master`` when run with plain Python).
+
+The stream commands process every file that has landed and stop; with
+``--every`` (for example ``"1 minute"``) they keep running on that trigger.
+``--text`` reads the delivered CSV files themselves instead of Parquet fare
+lines.
 """
 
 from __future__ import annotations
@@ -16,6 +23,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from farebox import streaming
 from farebox.plans import jobs
 from farebox.session import build_session
 
@@ -41,11 +49,37 @@ def _parser() -> argparse.ArgumentParser:
     both.add_argument("-r", "--shards", type=int, default=jobs.DEFAULT_SHARDS)
     both.add_argument("-k", type=int, default=5)
     both.add_argument("paths", nargs="+", metavar="PATH")
+
+    totals = sub.add_parser("stream-totals", help="keep revenue per date or driver current")
+    totals.add_argument("--by", choices=["date", "driver"], required=True)
+    totals.add_argument("--text", action="store_true", help="landing folder holds delivered CSV files")
+    totals.add_argument("--every", default=None, help="processing-time trigger; default: run to catch up")
+    totals.add_argument("paths", nargs=3, metavar="PATH")
+
+    trips = sub.add_parser("stream-trips", help="append arriving lines to the trip table and quarantine")
+    trips.add_argument("--every", default=None, help="processing-time trigger; default: run to catch up")
+    trips.add_argument("paths", nargs=3, metavar="PATH")
     return parser
 
 
+def _stream(args, spark) -> int:
+    landing, output, checkpoint = args.paths
+    once = args.every is None
+    if args.command == "stream-totals":
+        source = "text" if args.text else "parquet"
+        query = streaming.start_revenue_totals(
+            spark, landing, args.by, output, checkpoint, None, once, args.every, source
+        )
+    else:
+        query = streaming.start_trip_table(spark, landing, output, checkpoint, None, once, args.every)
+    query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command.startswith("stream-"):
+        return _stream(args, build_session(master=args.master))
     need = 3 if args.command == "top-drivers-from-fares" else 2
     if len(args.paths) < need:
         print(f"{args.command}: give input path(s) and {need - 1} output path(s)", file=sys.stderr)

@@ -20,3 +20,14 @@ def test_cli_runs_both_questions(spark, run_dir, capsys):
 
 def test_cli_needs_an_output(run_dir, capsys):
     assert main(["daily-revenue", os.path.join(run_dir, "in")]) == 2
+
+
+def test_cli_streams_totals_from_csv(spark, run_dir):
+    from farebox import streaming
+    from tests.fare_files import DRIVER_TOTALS
+
+    landing = write_files(os.path.join(run_dir, "landing"))
+    out, cp = os.path.join(run_dir, "out"), os.path.join(run_dir, "cp")
+    assert main(["stream-totals", "--by", "driver", "--text", landing, out, cp]) == 0
+    got = {r.hack_license: r.revenue for r in streaming.read_current_totals(spark, out, "driver").collect()}
+    assert got == DRIVER_TOTALS
