@@ -4,6 +4,7 @@
     python -m farebox driver-revenue [-r N] INPUT... OUTPUT
     python -m farebox top-drivers    [-k K] TOTALS... OUTPUT
     python -m farebox top-drivers-from-fares [-r N] [-k K] INPUT... TOTALS OUTPUT
+    python -m farebox line-quality INPUT... OUTPUT
     python -m farebox stream-totals --by date|driver [--text] [--every T] LANDING OUTPUT CHECKPOINT
     python -m farebox stream-trips [--every T] LANDING TABLE CHECKPOINT
 
@@ -50,6 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     both.add_argument("-k", type=int, default=5)
     both.add_argument("paths", nargs="+", metavar="PATH")
 
+    quality = sub.add_parser("line-quality", help="per delivered file, line counts by outcome")
+    quality.add_argument("paths", nargs="+", metavar="PATH")
+
     totals = sub.add_parser("stream-totals", help="keep revenue per date or driver current")
     totals.add_argument("--by", choices=["date", "driver"], required=True)
     totals.add_argument("--text", action="store_true", help="landing folder holds delivered CSV files")
@@ -89,6 +93,10 @@ def main(argv: list[str] | None = None) -> int:
         result = jobs.daily_revenue_job(spark, args.paths[:-1], args.paths[-1], args.shards)
     elif args.command == "driver-revenue":
         result = jobs.driver_revenue_job(spark, args.paths[:-1], args.paths[-1], args.shards)
+    elif args.command == "line-quality":
+        result = jobs.line_quality_job(spark, args.paths[:-1], args.paths[-1])
+        for row in result.orderBy("file_name").collect():
+            print("\t".join(str(v) for v in row))
     elif args.command == "top-drivers":
         result = jobs.top_drivers_from_totals_job(spark, args.paths[:-1], args.paths[-1], args.k)
     else:

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.cleaning import drop_malformed_rows, quarantine_lines
+from farebox.operators.cleaning import drop_malformed_rows, line_quality_by_file, quarantine_lines
 from farebox.operators.ranking import top_k_totals
 from farebox.operators.revenue import revenue_by_date, revenue_by_driver
 from farebox.operators.totals import last_total_per_key, quarantine_totals, valid_totals
@@ -82,6 +82,18 @@ def driver_revenue_job(
     return read_totals_tsv(spark, output_path).select("hack_license", "revenue")
 
 
+def line_quality_job(spark: SparkSession, input_paths: str | Iterable[str], output_path: str) -> DataFrame:
+    """Check delivered files before their totals are trusted.
+
+    Writes one row per file (Parquet): all its lines and the count of each
+    outcome (header, blank, short, bad pickup, bad total, valid).  Returns
+    the rows read back.
+    """
+    lines = read_lines(spark, input_paths).select("file_name", "value")
+    line_quality_by_file(lines, line_col="value").write.mode("errorifexists").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def rank_saved_totals(spark: SparkSession, totals_paths: str | Iterable[str], k: int = 5) -> DataFrame:
     """Top ``k`` drivers from saved totals files (folders are searched recursively).
 

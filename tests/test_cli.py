@@ -31,3 +31,12 @@ def test_cli_streams_totals_from_csv(spark, run_dir):
     assert main(["stream-totals", "--by", "driver", "--text", landing, out, cp]) == 0
     got = {r.hack_license: r.revenue for r in streaming.read_current_totals(spark, out, "driver").collect()}
     assert got == DRIVER_TOTALS
+
+
+def test_cli_checks_deliveries(spark, run_dir, capsys):
+    fares = write_files(os.path.join(run_dir, "in"))
+    assert main(["line-quality", fares, os.path.join(run_dir, "quality")]) == 0
+    printed = {line.split("\t")[0]: line.split("\t")[1:] for line in capsys.readouterr().out.splitlines()}
+    # lines, header, blank, short, bad_pickup, bad_total, valid
+    assert printed["trips_1.csv"] == ["6", "1", "0", "0", "0", "0", "5"]
+    assert printed["trips_3.csv"] == ["10", "0", "1", "1", "3", "5", "0"]
