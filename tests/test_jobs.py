@@ -147,3 +147,13 @@ def test_compressed_deliveries_give_the_same_totals(spark, run_dir):
             dst.write(src.read())
     got = {str(r.pickup_date): r.revenue for r in jobs.daily_revenue_job(spark, [packed], f"{run_dir}/daily").collect()}
     assert got == DATE_TOTALS
+
+
+def test_saved_totals_same_time_later_path_wins(spark, run_dir):
+    for run, value in (("run_a", "10.0"), ("run_b", "4.0")):
+        os.makedirs(f"{run_dir}/saved/{run}")
+        with open(f"{run_dir}/saved/{run}/r-00000", "w") as handle:
+            handle.write(f"A\t{value}\n")
+        os.utime(f"{run_dir}/saved/{run}/r-00000", (1_000_000, 1_000_000))
+    got = jobs.top_drivers_from_totals_job(spark, [f"{run_dir}/saved"], f"{run_dir}/top").collect()
+    assert [(r.hack_license, r.revenue) for r in got] == [("A", 4.0)]
