@@ -64,3 +64,19 @@ def test_revenue_jobs_parse_only_the_fields_they_use(spark, run_dir):
 def test_quarantine_parses_only_what_the_reason_needs(spark, tables):
     plan = plan_of(q.line_quality_by_file(spark, tables))
     assert "fare_amount" not in plan and "tip_amount" not in plan
+
+
+def test_daily_job_shuffles_partial_sums_then_totals(spark, run_dir):
+    from farebox.operators import revenue
+    from farebox.plans import jobs
+    from tests.fare_files import write_files
+
+    fares = write_files(os.path.join(run_dir, "in"))
+    totals = revenue.revenue_by_date(jobs.trips_from_files(spark, [fares]))
+    plan = plan_of(totals.repartition(8, "pickup_date").sortWithinPartitions("pickup_date"))
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
+    partial = next(i for i, line in enumerate(lines) if "partial_sum" in line)
+    assert len(exchanges) == 2
+    # The raw lines reach only the partial aggregate, which sits below both shuffles.
+    assert partial > max(exchanges)
