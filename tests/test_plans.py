@@ -77,6 +77,9 @@ def test_daily_job_shuffles_partial_sums_then_totals(spark, run_dir):
     lines = plan.splitlines()
     exchanges = [i for i, line in enumerate(lines) if "Exchange" in line]
     partial = next(i for i, line in enumerate(lines) if "partial_sum" in line)
-    assert len(exchanges) == 2
-    # The raw lines reach only the partial aggregate, which sits below both shuffles.
+    # One shuffle of partial sums, then one of totals into the shards; Spark
+    # drops the second when the first already hash-partitions by date into
+    # the same number of partitions.
+    assert 1 <= len(exchanges) <= 2
+    # The raw lines reach only the partial aggregate, which sits below every shuffle.
     assert partial > max(exchanges)
