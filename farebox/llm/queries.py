@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.llm.hash_tree import shard_documents
 from farebox.llm.license_scan import scan_licenses
+from farebox.llm.ngram_join import join_near_duplicates
 from farebox.llm.personal_data import find_personal_data
 from farebox.llm.piece_sampling import sample_pieces
 from farebox.llm.quality_classifier import score_quality
@@ -27,6 +28,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document."""
+    return join_near_duplicates(read_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, with 24 shards and with 25."""
     return shard_documents(read_table(spark, folder, "documents"))
