@@ -28,7 +28,7 @@ NGRAM = 5
 SIMILARITY = 0.8
 TOKENS = 64
 FIRST_DEPTH, LAST_DEPTH = 3, 12
-SMALL_BUCKET = 400
+SMALL_BUCKET = 2000
 BLOCK_SETS, BLOCK_NGRAMS = 1000, 400_000
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, TOKENS, dtype=np.uint64) | np.uint64(1)
 
