@@ -230,7 +230,7 @@ def redact(text: str | None, spans: str | None) -> str | None:
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` generalised, and ``n_chars``, where there is one, set anew."""
-    spans = find_personal_data(docs).where("spans != ''").select(F.col("doc_id").alias("_id"), F.xxhash64("base_sha256").alias("_found"), F.col("spans").alias("_spans"))
+    spans = find_personal_data(docs).where("spans != ''").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
     one = spans.groupBy("_id").agg(F.max("_spans").alias("_spans"))
 
     @F.udf("string")

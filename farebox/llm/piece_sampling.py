@@ -12,8 +12,6 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,74 +23,61 @@ from pyspark.sql import functions as F
 from farebox.llm.text_batches import mix, slices
 
 BLANK = "▁"
-_CHUNKS = re.compile(r"\x20*[^\x20]+|\x20+")
-MAX_KNOWN_EDGES = 4_000_000
+SLICE_BYTES = 1 << 20
+_SPACE = 0x20
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_BITS = 19
 
 
-class PieceLattice:
-    """Piece choices at every position of text chunks, with their probabilities.
+class PieceModel:
+    """Pieces of a SentencePiece model with log-probabilities, and a table of all their beginnings.
 
-    No piece crosses from a word into the blanks after it, so a text's lattice is a
-    chain of those of its chunks (blanks and a word).  Lattices are kept while
-    they are few enough.  ``temperature`` flattens the piece distribution: the model holds
-    merge ranks, which Zipf's law turns into probabilities.
+    The model holds merge ranks; Zipf's law turns them into probabilities, which
+    ``temperature`` flattens.
     """
 
     def __init__(self, model: bytes, temperature: float = 1.0):
         sp = spm.SentencePieceProcessor(model_proto=model)
-        self.size = sp.get_piece_size()
-        self.bytes = {int(sp.id_to_piece(i)[3:-1], 16): i for i in range(self.size) if sp.is_byte(i)}
-        self.pieces = {
-            sp.id_to_piece(i).replace(BLANK, " "): i
-            for i in range(self.size)
-            if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))
-        }
-        self.texts = {i: p for p, i in self.pieces.items()}
+        size = sp.get_piece_size()
+        self.bytes = {int(sp.id_to_piece(i)[3:-1], 16): i for i in range(size) if sp.is_byte(i)}
+        other = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
+        self.texts = {i: sp.id_to_piece(i).replace(BLANK, " ") for i in other}
         self.byte_values = {i: b for b, i in self.bytes.items()}
-        self.longest = max(map(len, self.pieces))
-        ranks = np.log(np.arange(self.size) + 10.0)
-        self.scores = (-(ranks + np.log(np.exp(-ranks).sum())) / temperature).tolist()
-        self._forget()
-
-    def _forget(self) -> None:
-        self.starts: dict[str, int] = {}
-        # One entry for every edge; ``sums`` are node numbers plus running probabilities, so one search finds a draw.
-        self.sums, self.shares, self.codes, self.targets = array("d"), array("d"), array("q"), array("q")
-        self.first = array("q", [0])  # first edge of every node
-
-    def add(self, chunk: str) -> int:
-        """Node number of the chunk's first position."""
-        length = len(chunk)
-        node = self.starts[chunk] = len(self.first) - 1
-        rest = [0.0] * (length + 1)
-        options: list[list[tuple[int, int, float]]] = [[] for _ in range(length)]
-        pieces, scores = self.pieces, self.scores
-        for i in range(length - 1, -1, -1):
-            own = [(j, pieces[p], scores[pieces[p]] + rest[j]) for j in range(i + 1, min(length, i + self.longest) + 1) if (p := chunk[i:j]) in pieces]
-            if not own or own[0][0] != i + 1:
-                cost = sum(scores[self.bytes[b]] for b in chunk[i].encode())
-                own.append((i + 1, -1 - ord(chunk[i]), cost + rest[i + 1]))
-            top = max(x[2] for x in own)
-            rest[i] = top + math.log(sum(math.exp(x[2] - top) for x in own))
-            options[i] = own
-        for i, own in enumerate(options):
-            total = 0.0
-            for k, (j, code, score) in enumerate(own):
-                share = math.exp(score - rest[i])
-                total = 1.0 if k == len(own) - 1 else min(total + share, 1.0)
-                self.sums.append(node + i + total)
-                self.shares.append(share)
-                self.codes.append(code)
-                self.targets.append(node + j if j < length else -1)
-            self.first.append(len(self.sums))
-        return node
-
-    def chain(self, text: str) -> np.ndarray:
-        """First nodes of the text's chunks; a blank goes in front, as the model was trained."""
-        if len(self.sums) > MAX_KNOWN_EDGES:
-            self._forget()
-        known, add = self.starts, self.add
-        return np.array([known[c] if c in known else add(c) for c in _CHUNKS.findall(" " + text)], dtype=np.int64)
+        ranks = np.log(np.arange(size) + 10.0) / temperature
+        self.scores = -ranks - np.log(np.exp(-ranks).sum())
+        self.byte_score = float(np.mean([self.scores[i] for i in self.byte_values]))
+
+        known: dict[int, int] = {}
+        for i, text in self.texts.items():
+            value = np.zeros(1, np.uint64)
+            for n, c in enumerate(text, 1):
+                value = self.extend(value, np.array([ord(c)], np.uint64))
+                if n == len(text):
+                    known[int(value[0])] = i
+                else:
+                    known.setdefault(int(value[0]), -1)
+        keys = np.array(sorted(known), np.uint64)
+        self.keys, self.codes = np.append(keys, np.uint64(0)), np.array([known[k] for k in keys.tolist()] + [-1])
+        # Keys are sorted, so those of one slot stand together from the slot's first.
+        self.slots = np.searchsorted(keys >> np.uint64(64 - _SLOT_BITS), np.arange(1 << _SLOT_BITS)).astype(np.int32)
+
+    @staticmethod
+    def extend(value: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """Hashes of strings with one more character."""
+        value = (value + chars + np.uint64(1)) * _STEP
+        return value ^ (value >> np.uint64(29))
+
+    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether a piece begins with the hashed string, and the id of the piece that equals it or -1."""
+        slot = value >> np.uint64(64 - _SLOT_BITS)
+        at = self.slots[slot.astype(np.int64)]
+        todo = np.flatnonzero(self.keys[at] < value)
+        while len(todo):
+            todo = todo[at[todo] < len(self.keys) - 1]
+            at[todo] += 1
+            todo = todo[(self.keys[at[todo]] < value[todo]) & (at[todo] < len(self.keys) - 1)]
+        found = self.keys[at] == value
+        return found, np.where(found, self.codes[at], -1)
 
     def ids(self, codes: np.ndarray) -> np.ndarray:
         """Piece ids; characters outside the vocabulary become their bytes."""
@@ -106,26 +91,97 @@ class PieceLattice:
         return data.decode()[1:]
 
 
-class _Noise:
-    """Uniform numbers in (0, 1) hashed from a key and a counter."""
-
-    def __init__(self, key: int):
-        self.state = mix(np.array([key & (2**64 - 1)], np.uint64))[0]
-        self.used = 0
+class PieceLattice:
+    """Piece choices at every position of some texts, with their probabilities.
 
-    def __call__(self, n: int) -> np.ndarray:
-        counter = np.arange(self.used, self.used + n, dtype=np.uint64)
-        self.used += n
-        return ((mix(counter * np.uint64(0x9E3779B97F4A7C15) ^ self.state) >> np.uint64(12)) + 0.5) / 2.0**52
+    No piece goes on from a word into the blanks after it, so a text's lattice is a
+    chain of those of its chunks (blanks and a word), and equal chunks share one.
+    ``chains[i]`` holds the first nodes of text i's chunks.  A blank goes in front of
+    every text, as the model was trained.
 
+    Edges are ordered by node.  ``sums`` are node numbers plus running probabilities,
+    so that a draw is found by comparing; ``targets`` are -1 at a chunk's end.
+    """
 
-def _descend(lattice: PieceLattice, chunks: np.ndarray, node: int, noise: _Noise) -> np.ndarray:
+    def __init__(self, model: PieceModel, texts: list[str]):
+        chars = np.frombuffer("".join(" " + t for t in texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        begins = np.cumsum([0] + [1 + len(t) for t in texts])
+        blank = chars == _SPACE
+        new = blank & ~np.append(False, blank[:-1])
+        new[begins[:-1]] = True
+        starts = np.flatnonzero(new)
+        lengths = np.diff(np.append(starts, len(chars)))
+        # Equal chunks have equal sums of position-wise hashes.
+        place = np.arange(len(chars)) - np.repeat(starts, lengths)
+        total = np.add.reduceat(mix(chars + (place.astype(np.uint64) << np.uint64(24))), starts)
+        _, first, same = np.unique(total, return_index=True, return_inverse=True)
+        starts, lengths = starts[first], lengths[first]
+
+        # Characters of the different chunks, and how far each is from its chunk's end.
+        offsets = np.cumsum(lengths) - lengths
+        inner = np.arange(lengths.sum()) - np.repeat(offsets, lengths)
+        chars, left = chars[np.repeat(starts, lengths) + inner], np.repeat(lengths, lengths) - inner
+        # Nodes are numbered from the chunks' ends, so the rest of a word is known before its beginning.
+        order = np.argsort(left.astype(np.uint16) if lengths.max() < 1 << 16 else left, kind="stable")
+        node = np.empty(len(chars), np.int64)
+        node[order] = np.arange(len(chars))
+        self.chains = np.split(node[offsets][same], np.searchsorted(np.flatnonzero(new), begins[1:-1]))
+
+        found, at, value, size = [], np.arange(len(chars)), np.zeros(len(chars), np.uint64), 0
+        while len(at):
+            value = model.extend(value, chars[at + size])
+            size += 1
+            begun, code = model.find(value)
+            if size == 1:
+                own = np.where(code >= 0, code, -1 - chars.astype(np.int64))
+                found.append((at, own, 1))
+            else:
+                whole = code >= 0
+                found.append((at[whole], code[whole], size))
+            more = begun & (left[at] > size)
+            at, value = at[more], value[more]
+
+        count = sum(np.bincount(a, minlength=len(chars)) for a, _, _ in found)[order]
+        self.first = np.concatenate([[0], np.cumsum(count)])
+        # A node's longest piece comes first: it is the likeliest by far, which keeps searches short.
+        free = self.first[1:][node]
+        edges = int(self.first[-1])
+        self.codes, self.targets, source = np.empty(edges, np.int64), np.empty(edges, np.int64), np.repeat(np.arange(len(chars)), count)
+        for at, code, size in found:
+            free[at] -= 1
+            edge = free[at]
+            self.codes[edge] = code
+            self.targets[edge] = np.where(left[at] > size, node[np.minimum(at + size, len(chars) - 1)], -1)
+        width = 1 + (self.codes < -128) + (self.codes < -2048) + (self.codes < -65536)
+        scores = np.where(self.codes >= 0, model.scores[self.codes], width * model.byte_score)
+
+        # rest[n]: log of the summed probability of all ways from node n to its chunk's end; rest[-1] is the end.
+        rest = np.zeros(len(chars) + 1)
+        levels = np.searchsorted(left[order], np.arange(1, lengths.max() + 2))
+        for low, high in zip(levels, levels[1:]):
+            a, b = self.first[low], self.first[high]
+            ways = scores[a:b] + rest[self.targets[a:b]]
+            base = ways[self.first[low + 1 : high + 1] - 1 - a]  # the single character, which every node has
+            total = np.add.reduceat(np.exp(ways - np.repeat(base, count[low:high])), self.first[low:high] - a)
+            rest[low:high] = base + np.log(total)
+        self.shares = np.exp(scores + rest[self.targets] - rest[source])
+        self.logs = np.log(self.shares)
+        running = np.cumsum(self.shares)
+        self.sums = source + np.minimum(running - np.append(0, running)[self.first[:-1]][source], 1)
+        self.sums[self.first[1:] - 1] = np.arange(1, len(chars) + 1)
+
+
+def _descend(lattice: PieceLattice, chunks: np.ndarray, node: int, noise: np.random.Generator) -> np.ndarray:
     """Edges drawn from ``node`` (-1: none) to its chunk's end and through ``chunks``, in text order."""
-    sums, targets = np.frombuffer(lattice.sums), np.frombuffer(lattice.targets, np.int64)
+    sums, first, targets = lattice.sums, lattice.first, lattice.targets
     at = np.append(node, chunks) if node >= 0 else chunks
     where, edges, order = np.arange(len(at)), [], []
     while len(at):
-        drawn = np.searchsorted(sums, at + noise(len(at)), side="right")
+        draw, drawn = at + noise.random(len(at)), first[at]
+        todo = np.flatnonzero(sums[drawn] <= draw)
+        while len(todo):
+            drawn[todo] += 1
+            todo = todo[sums[drawn[todo]] <= draw[todo]]
         edges.append(drawn)
         order.append(where)
         at = targets[drawn]
@@ -136,48 +192,44 @@ def _descend(lattice: PieceLattice, chunks: np.ndarray, node: int, noise: _Noise
     return np.concatenate(edges)[np.argsort(np.concatenate(order), kind="stable")]
 
 
-def sample_segmentations(lattice: PieceLattice, text: str, key: int, k: int) -> list[tuple[np.ndarray, float, float, float]]:
-    """Up to ``k`` different segmentations: piece codes, log-probability, perturbed log-probability, inclusion probability.
+def sample_segmentations(lattice: PieceLattice, number: int, key: int, k: int) -> list[tuple[np.ndarray, float, float, float]]:
+    """Up to ``k`` different segmentations of text ``number`` of the lattice: piece codes, log-probability, perturbed log-probability, inclusion probability.
 
     The first comes from the model's own distribution.  Inclusion is the chance that a
     sample of this size has the segmentation, given the noise of the best one left out.
     """
-    chunks, noise = lattice.chain(text), _Noise(key)
-    first, targets = np.frombuffer(lattice.first, np.int64), np.frombuffer(lattice.targets, np.int64)
-    shares, codes = np.frombuffer(lattice.shares), np.frombuffer(lattice.codes, np.int64)
-    # Open nodes: minus noise, tie-break, path so far, position, edges already taken there.
+    chunks, noise = lattice.chains[number], np.random.Generator(np.random.SFC64(key & (2**64 - 1)))
+    first, targets, shares, codes = lattice.first, lattice.targets, lattice.shares, lattice.codes
+    # Open nodes: minus their noise, tie-break, path so far, position, edges already taken there.
     found, queue, made = [], [], 0
 
     def finish(path: np.ndarray, begin: int, value: float) -> None:
         """Record a path drawn from position ``begin`` on, and open the best of what it left aside at every position."""
         nonlocal made
-        share = shares[path]
-        upto = np.concatenate([[0.0], np.cumsum(np.log(share))])
+        upto = np.append(0.0, np.cumsum(lattice.logs[path]))
         found.append((path, float(upto[-1]), value))
-        left = 1 - share[begin:]
+        left = 1 - shares[path[begin:]]
         open_ = np.flatnonzero(left > 1e-12)
-        location = upto[begin:-1][open_] + np.log(left[open_])
-        bound = -np.logaddexp(-value, np.log(-np.log(noise(len(open_)))) - location)
-        best = open_[np.argsort(-bound, kind="stable")[: k + 1]] if len(bound) > k + 1 else open_
-        values = dict(zip(open_.tolist(), bound.tolist()))
-        for position in best.tolist():
+        # Arrival times of exponential clocks: the least one has the largest Gumbel noise.
+        clock = np.log(noise.standard_exponential(len(open_)) / left[open_]) - upto[begin:-1][open_]
+        best = np.argpartition(clock, k)[: k + 1] if len(clock) > k + 1 else np.arange(len(clock))
+        for position, time in zip((begin + open_[best]).tolist(), clock[best].tolist()):
             made += 1
-            heapq.heappush(queue, (-values[position], made, path, begin + position, (int(path[begin + position]),)))
+            heapq.heappush(queue, (float(np.logaddexp(-value, time)), made, path, position, (int(path[position]),)))
 
-    finish(_descend(lattice, chunks, -1, noise), 0, float(-np.log(-np.log(noise(1)[0]))))
+    finish(_descend(lattice, chunks, -1, noise), 0, float(noise.gumbel()))
     while queue and len(found) < k:
         value, _, path, position, taken = heapq.heappop(queue)
         value = -value
         node = int(np.searchsorted(first, path[position], side="right")) - 1
         others = np.array([e for e in range(first[node], first[node + 1]) if e not in taken])
         weights = np.cumsum(shares[others])
-        edge = int(others[min(np.searchsorted(weights, noise(1)[0] * weights[-1]), len(others) - 1)])
+        edge = int(others[min(np.searchsorted(weights, noise.random() * weights[-1]), len(others) - 1)])
         left = weights[-1] - shares[edge]
         if len(others) > 1 and left > 1e-12:
-            location = np.log(shares[path[:position]]).sum() + math.log(left)
-            bound = -np.logaddexp(-value, math.log(-math.log(noise(1)[0])) - location)
+            time = math.log(noise.standard_exponential() / left) - lattice.logs[path[:position]].sum()
             made += 1
-            heapq.heappush(queue, (-float(bound), made, path, position, (*taken, edge)))
+            heapq.heappush(queue, (float(np.logaddexp(-value, time)), made, path, position, (*taken, edge)))
         passed = int((targets[path[: position]] < 0).sum()) + 1
         rest = _descend(lattice, chunks[passed:], int(targets[edge]), noise)
         finish(np.concatenate([path[:position], [edge], rest]), position + 1, value)
@@ -200,14 +252,14 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, temperature: flo
     names = ["doc_id", "sample", "pieces", "n_pieces", "log_prob", "perturbed", "inclusion"]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(shared.value, temperature)
+        model = PieceModel(shared.value, temperature)
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, rows = part.column("doc_id"), []
-                for i, text in enumerate(part.column("text").to_pylist()):
-                    key = ids[i].as_py()
-                    for n, (codes, *scores) in enumerate(sample_segmentations(lattice, text or "", -1 if key is None else key, k), 1):
-                        rows.append((i, n, lattice.ids(codes).astype(np.int32), *scores))
+                lattice = PieceLattice(model, [text or "" for text in part.column("text").to_pylist()])
+                for i, key in enumerate(ids.to_pylist()):
+                    for n, (codes, *scores) in enumerate(sample_segmentations(lattice, i, -1 if key is None else key, k), 1):
+                        rows.append((i, n, model.ids(codes).astype(np.int32), *scores))
                 lengths = np.array([len(r[2]) for r in rows])
                 offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
                 pieces = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([r[2] for r in rows])))
