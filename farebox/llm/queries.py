@@ -13,6 +13,7 @@ from farebox.llm.personal_data import find_personal_data
 from farebox.llm.piece_sampling import sample_pieces
 from farebox.llm.quality_classifier import score_quality
 from farebox.llm.quality_rules import judge_quality
+from farebox.llm.repeated_passages import remove_repeated_passages
 from farebox.llm.simhash import fingerprint_documents
 from farebox.llm.source_mix import mix_sources
 from farebox.sources.tables import read_table
@@ -33,6 +34,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return join_near_duplicates(read_table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document keeps once passages of earlier documents are removed."""
+    return remove_repeated_passages(read_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, with 24 shards and with 25."""
     return shard_documents(read_table(spark, folder, "documents"))
