@@ -40,20 +40,21 @@ def arrival_lag_by_file(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     A monthly file covers the month before the one it arrives in; a trip
     picked up before that month is late.  Columns: ``file_name``,
-    ``arrived_at``, ``trips`` (valid lines), ``first_pickup``,
+    ``arrived_at``, ``trips`` (valid lines; 0 for a file without any), ``first_pickup``,
     ``last_pickup``, ``max_lag_days`` (days from the earliest pickup to
     arrival) and ``late_trips``.
     """
     records = fare_records(lines, line_col, keep=("file_name", "arrived_at"), columns=("pickup_datetime",))
-    trips = records.where(F.col("reason").isNull())
+    valid = F.col("reason").isNull()
+    pickup = F.when(valid, F.col("pickup_datetime"))
     covered_month = F.add_months(F.trunc(F.to_date("arrived_at"), "month"), -1)
-    is_late = F.trunc(F.to_date("pickup_datetime"), "month") < covered_month
-    return trips.groupBy("file_name").agg(
+    is_late = F.trunc(F.to_date(pickup), "month") < covered_month
+    return records.groupBy("file_name").agg(
         F.min("arrived_at").alias("arrived_at"),
-        F.count(F.lit(1)).alias("trips"),
-        F.min("pickup_datetime").alias("first_pickup"),
-        F.max("pickup_datetime").alias("last_pickup"),
-        F.max(F.datediff(F.to_date("arrived_at"), F.to_date("pickup_datetime"))).alias("max_lag_days"),
+        F.count_if(valid).alias("trips"),
+        F.min(pickup).alias("first_pickup"),
+        F.max(pickup).alias("last_pickup"),
+        F.max(F.datediff(F.to_date("arrived_at"), F.to_date(pickup))).alias("max_lag_days"),
         F.count_if(is_late).alias("late_trips"),
     )
 
@@ -108,7 +109,9 @@ def total_mismatch_by_month(trips: DataFrame) -> DataFrame:
     double).
     """
     parts = ["fare_amount", "surcharge", "mta_tax", "tip_amount", "tolls_amount"]
-    complete = counted_trips(trips).where(F.greatest(*[F.col(p).isNull() for p in parts]) == F.lit(False))
+    complete = counted_trips(trips)
+    for part in parts:
+        complete = complete.where(F.col(part).isNotNull())
     gap = F.col("total_amount") - sum((F.col(p) for p in parts[1:]), F.col(parts[0]))
     month = F.trunc(F.to_date("pickup_datetime"), "month").alias("pickup_month")
     return complete.groupBy(month).agg(

@@ -4,12 +4,10 @@ Rows are ranked by revenue descending and then by key ascending (code-point
 order), so the result never depends on arrival order and ties never widen
 it: exactly ``min(k, n)`` rows come back per group.
 
-Both rankings are ``row_number()`` windows followed by ``rank <= k``.  Spark
-plans that filter as a window group limit: every task first keeps only its
-own best ``k`` rows per group, and just those cross the shuffle.  A group
-that holds a third of all rows therefore sends ``k`` rows per task, not the
-group.  The overall ranking ends in a single task that sees at most
-``k`` rows per upstream task.
+The overall ranking sorts with a limit and numbers the ``k`` rows that remain;
+the ranking within groups is ``row_number() <= k``, which Spark plans as a
+window group limit.  Either way every task first keeps only its own best ``k``
+rows (per group), and just those cross the shuffle, for any ``k``.
 """
 
 from __future__ import annotations
@@ -35,9 +33,9 @@ def top_k_totals(totals: DataFrame, key: str, k: int = 5, revenue: str = "revenu
     Columns: ``key``, ``revenue`` and ``rank`` (1 for the most revenue).
     """
     _check_k(k)
+    best = totals.select(key, revenue).orderBy(*_order(key, revenue)).limit(k)
     window = Window.partitionBy(F.lit(0)).orderBy(*_order(key, revenue))
-    ranked = totals.select(key, revenue, F.row_number().over(window).alias("rank"))
-    return ranked.where(F.col("rank") <= k).orderBy(F.col("rank").desc())
+    return best.withColumn("rank", F.row_number().over(window)).orderBy(F.col("rank").desc())
 
 
 def top_k_per_group(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import approx, cleaning, quality, ranking, revenue, totals
+from farebox.operators import approx, cleaning, patterns, quality, ranking, revenue, totals
 from farebox.plans import jobs
 from farebox.session import shared_output_path
 from farebox.sources.tables import read_fare_lines, read_total_lines, read_trip_fares
@@ -103,10 +103,35 @@ def approx_distinct_drivers_by_date(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def approx_top_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top five drivers from a sample, confirmed exactly for the candidates only."""
+    """Top five drivers, totalled only where a bound lets them be among the five."""
     return approx.approx_top_drivers(read_trip_fares(spark, tables_dir), TOP_K)
 
 
+def implausible_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers with more trips or vehicles in a day than one person could manage."""
+    return patterns.implausible_drivers(read_trip_fares(spark, tables_dir))
+
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working shifts of every driver with their revenue."""
+    return patterns.driver_shifts(read_trip_fares(spark, tables_dir))
+
+
+def unusual_revenue_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates whose revenue is far from usual for their weekday."""
+    return patterns.unusual_revenue_dates(read_trip_fares(spark, tables_dir))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each date's revenue as later files arrived."""
+    return patterns.revenue_restatements(read_fare_lines(spark, tables_dir))
+
+
+def repeated_trip_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips reported on more than one line."""
+    return patterns.repeated_trip_reports(read_fare_lines(spark, tables_dir))
+
+
 def approx_revenue_by_date_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per date estimated from a 10% sample of the trips."""
     return approx.approx_revenue_by_date_sample(read_trip_fares(spark, tables_dir))

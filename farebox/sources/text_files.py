@@ -1,8 +1,8 @@
 """Line-oriented text sources and sinks.
 
 Delivered fare files and saved totals are plain text.  Reading goes through
-Spark's text source, which splits files into tasks, recognises LF, CRLF and
-CR line ends and skips a byte-order mark at the start of a file.  The source
+Spark's text source, which splits files into tasks and skips a byte-order mark
+at the start of a file.  Lines end with LF or CRLF; a CR elsewhere belongs to its line.  The source
 file of each line comes from the hidden ``_metadata`` column, so no Python
 touches the rows.
 """
@@ -21,6 +21,11 @@ def _as_list(paths: str | Iterable[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def without_trailing_cr(line: Column) -> Column:
+    """A line that ended with CRLF, without the CR that is left of it."""
+    return F.when(F.endswith(line, F.lit("\r")), F.expr("substring(value, 1, length(value) - 1)")).otherwise(line)
+
+
 def read_lines(spark: SparkSession, paths: str | Iterable[str], recursive: bool = False) -> DataFrame:
     """Every line of every file under ``paths`` (folders, files or globs).
 
@@ -28,7 +33,7 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], recursive: bool
     ``file_modified`` (modification time of the file) and ``value`` (the
     line without its terminator).  Blank lines and repeats are kept.
     """
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("lineSep", "\n")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.load(_as_list(paths))
@@ -36,7 +41,7 @@ def read_lines(spark: SparkSession, paths: str | Iterable[str], recursive: bool
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
-        F.col("value"),
+        without_trailing_cr(F.col("value")).alias("value"),
     )
 
 

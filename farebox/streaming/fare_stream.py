@@ -54,13 +54,15 @@ def fare_line_stream(
     ``parquet``: files with the fare-lines layout.  ``text``: delivered CSV
     files; each row is one line with its ``file_name`` (no ``line_id``).
     """
-    reader = spark.readStream.option("latestFirst", "false")
+    # By default files much older than the newest one seen are skipped without an
+    # error, which loses backfills.  Spark remembers every file it has read instead.
+    reader = spark.readStream.option("latestFirst", "false").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if source_format == "parquet":
         return reader.schema(FARE_LINE_SCHEMA).parquet(landing_path)
     if source_format == "text":
-        lines = reader.format("text").load(landing_path)
+        lines = reader.format("text").option("lineSep", "\n").load(landing_path)
         return lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
     raise ValueError(f"unknown source format {source_format!r}")
 
@@ -332,7 +334,7 @@ def start_watermarked_daily_revenue(
     landing_path: str,
     output_path: str,
     checkpoint_path: str,
-    delay: str = "7 days",
+    delay: str = "35 days",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
@@ -344,7 +346,7 @@ def start_watermarked_daily_revenue(
     pickup seen by ``delay``; a date is final once the watermark passes its
     end, and its revenue is then appended exactly once.  Trips that arrive
     after their date was finalized are dropped, which keeps the state
-    bounded: only dates within ``delay`` of the newest pickup are held.
+    bounded (the default covers a month that arrives in several files): only dates within ``delay`` of the newest pickup are held.
     """
     trips = _valid_trips(fare_line_stream(spark, landing_path, max_files_per_trigger, source_format), keep=())
     daily = (
