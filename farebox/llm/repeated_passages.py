@@ -37,6 +37,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchor, first start and number of starts of every run of 50-byte strings with one anchor."""
     n, window = len(texts.data), LENGTH - GRAM + 1
+    if n < LENGTH:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     data = np.append(texts.data, np.zeros(GRAM + 8, np.uint8))
     eight = np.empty(n + 8, np.uint64)
     for k in range(8):
