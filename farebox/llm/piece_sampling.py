@@ -164,8 +164,8 @@ class PieceLattice:
             base = ways[self.first[low + 1 : high + 1] - 1 - a]  # the single character, which every node has
             total = np.add.reduceat(np.exp(ways - np.repeat(base, count[low:high])), self.first[low:high] - a)
             rest[low:high] = base + np.log(total)
-        self.shares = np.exp(scores + rest[self.targets] - rest[source])
-        self.logs = np.log(self.shares)
+        self.logs = scores + rest[self.targets] - rest[source]
+        self.shares = np.exp(self.logs)
         running = np.cumsum(self.shares)
         self.sums = source + np.minimum(running - np.append(0, running)[self.first[:-1]][source], 1)
         self.sums[self.first[1:] - 1] = np.arange(1, len(chars) + 1)
@@ -189,7 +189,9 @@ def _descend(lattice: PieceLattice, chunks: np.ndarray, node: int, noise: np.ran
         at, where = at[open_], where[open_]
     if not edges:
         return np.zeros(0, np.int64)
-    return np.concatenate(edges)[np.argsort(np.concatenate(order), kind="stable")]
+    place = np.concatenate(order)
+    # Small numbers are sorted by counting.
+    return np.concatenate(edges)[np.argsort(place.astype(np.uint16) if len(chunks) < (1 << 16) - 1 else place, kind="stable")]
 
 
 def sample_segmentations(lattice: PieceLattice, number: int, key: int, k: int) -> list[tuple[np.ndarray, float, float, float]]:
