@@ -8,8 +8,8 @@ into bins that a task can hold.
 
 Within a bin, shards of strings are sorted on their own into Burrows-Wheeler
 transforms, and the transforms are merged: starting from the shards one after the
-other, the interleave is refined by two characters of context at a time.  The rounds
-in which neighbours part give their common prefixes, so after 25 rounds the
+other, the interleave is refined by five characters of context at a time.  The rounds
+in which neighbours part give their common prefixes, so after 10 rounds the
 intervals of equal 50-byte strings are known without sorting all suffixes again.
 """
 
@@ -27,8 +27,11 @@ from farebox.llm.text_batches import Texts, mix, saved, slices
 
 LENGTH = 50
 GRAM = 16
-BIN_BYTES = 8 << 20
-SHARD_BYTES = 1 << 20
+# Characters by which a round of merging refines the interleave; divides LENGTH.
+CONTEXT = 5
+# Small enough for a processor's cache.
+BIN_BYTES = 1 << 19
+SHARD_BYTES = 1 << 17
 # One bit for each hash of an anchor; chance hits only add strings to compare.
 FILTER_BITS = 27
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -112,28 +115,52 @@ def _pieces(docs: DataFrame, table: np.ndarray, with_text: bool) -> DataFrame:
     return docs.mapInArrow(cut, f"anchor long, piece long, doc_id long, {extra}")
 
 
+def _blocks(data: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` (at most 8) characters from every position on, around the end, as numbers in their order."""
+    value = np.zeros(len(data), np.uint64)
+    for k in range(size):
+        value = value << np.uint64(8) | np.roll(data, -k)
+    return value
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys``, and the rank of each among the different ones."""
+    order = np.argsort(keys)
+    rank, own = np.empty(len(keys), np.int64), keys[order]
+    rank[order] = np.cumsum(np.append(False, own[1:] != own[:-1]))
+    return order, rank
+
+
 def sorted_shard(data: np.ndarray) -> np.ndarray:
     """Starts of the rotations of ``data`` in order of their first 50 bytes."""
-    rank = data.astype(np.int64)
-    for step in (1, 2, 4, 8, 16, LENGTH - 32):
-        _, rank = np.unique(rank * (len(data) + 256) + np.roll(rank, -step), return_inverse=True)
-    return np.argsort(rank, kind="stable")
+    order, rank = _ranked(_blocks(data, 8))
+    for step in (8, 16, LENGTH - 32):
+        order, rank = _ranked(rank * len(data) + np.roll(rank, -step))
+    return order
+
+
+def _stable_order(ranks: np.ndarray) -> np.ndarray:
+    """Stable order of small numbers, 16 bits at a time, which are sorted by counting."""
+    order = np.argsort(ranks.astype(np.uint16), kind="stable")
+    high = ranks >> 16
+    return order[np.argsort(high[order].astype(np.uint16), kind="stable")] if high.any() else order
 
 
 def merged_intervals(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the joined shards in merged order, and the number of the interval of equal 50-byte strings each is in."""
     orders = [sorted_shard(s) for s in shards]
     before = np.cumsum([0] + [len(s) for s in shards])
-    # The transform holds the two characters before every sorted rotation.
-    transform = np.concatenate([(np.roll(s, 2).astype(np.uint16) << 8 | np.roll(s, 1))[o] for s, o in zip(shards, orders)])
+    # The transform holds the five characters before every sorted rotation, as their rank in all shards.
+    _, rank = _ranked(np.concatenate([np.roll(_blocks(s, CONTEXT), CONTEXT) for s in shards]))
+    transform = np.concatenate([rank[o + b] for o, b in zip(orders, before)]).astype(np.int32)
     source = np.repeat(np.arange(len(shards), dtype=np.uint16), np.diff(before))
-    interval = np.zeros(len(source), np.int64)
-    for _ in range(LENGTH // 2):
+    interval = np.zeros(len(source), np.int32)
+    for _ in range(LENGTH // CONTEXT):
         context = np.empty_like(transform)
         context[np.argsort(source, kind="stable")] = transform
-        order = np.argsort(context, kind="stable")
+        order = _stable_order(context)
         source, interval, context = source[order], interval[order], context[order]
-        interval = np.cumsum(np.append(False, (context[1:] != context[:-1]) | (interval[1:] != interval[:-1])))
+        interval = np.cumsum(np.append(False, (context[1:] != context[:-1]) | (interval[1:] != interval[:-1])), dtype=np.int32)
     positions = np.empty(len(source), np.int64)
     positions[np.argsort(source, kind="stable")] = np.concatenate([o + b for o, b in zip(orders, before)])
     return positions, interval
