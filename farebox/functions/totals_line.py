@@ -26,6 +26,13 @@ def split_total(line: Column | str) -> Column:
     return F.split(line, "\t", -1)
 
 
+def split_written_total(line: Column | str) -> Column:
+    """Key and revenue of a line that :func:`format_total` wrote; the key may hold tabs."""
+    line = F.col(line) if isinstance(line, str) else line
+    revenue = F.substring_index(line, "\t", -1)
+    return F.array(F.left(line, F.length(line) - F.length(revenue) - F.lit(1)), revenue)
+
+
 def total_key(fields: Column) -> Column:
     return F.get(fields, 0)
 
@@ -56,10 +63,13 @@ def format_total(key: Column, revenue: Column) -> Column:
 
     Spark prints a double with the shortest digits that read back to the
     same value (``1.23456789E7`` from ten million up).  Null parts print
-    as empty text so the tab never shifts.
+    as empty text so the tab never shifts.  A key with a newline would turn
+    into two lines, so writing one fails.
     """
+    text = F.coalesce(key.cast("string"), F.lit(""))
+    refused = F.raise_error(F.lit("a key that holds a newline cannot be saved as a text line")).cast("string")
     return F.concat(
-        F.coalesce(key.cast("string"), F.lit("")),
+        F.when(F.contains(text, F.lit("\n")), refused).otherwise(text),
         F.lit("\t"),
         F.coalesce(revenue.cast("string"), F.lit("")),
     )

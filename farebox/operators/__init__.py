@@ -42,6 +42,7 @@ from farebox.operators.totals import (
     last_total_per_key,
     parse_total_lines,
     quarantine_totals,
+    stale_totals,
     valid_totals,
 )
 
@@ -79,6 +80,7 @@ __all__ = [
     "revenue_by_vehicle",
     "revenue_reconciliation",
     "top_k_per_group",
+    "stale_totals",
     "top_k_totals",
     "valid_totals",
 ]

@@ -61,3 +61,30 @@ def last_total_per_key(
     """
     order = F.col(order) if isinstance(order, str) else order
     return totals.groupBy(key).agg(F.max_by(F.col(revenue), order).alias(revenue))
+
+
+def stale_totals(
+    lines: DataFrame, current: DataFrame, line_col: str = "line", key: str = "hack_license", tolerance: float = 0.005
+) -> DataFrame:
+    """Keys whose latest saved total disagrees with ``current`` (``key``, ``revenue``).
+
+    Columns: ``key``, ``saved_revenue``, ``current_revenue`` and ``status``:
+    ``unsaved`` (no saved line), ``gone`` (no current revenue), ``damaged`` (the
+    saved revenue is not a finite number) or ``changed`` (they differ by more
+    than ``tolerance``).  Null and empty keys are left out.
+    """
+    parsed = parse_total_lines(lines.select("line_id", line_col), line_col, key)
+    revenue = F.col("revenue")
+    finite = parsed.withColumn("revenue", F.when(~F.isnan(revenue) & (F.abs(revenue) < F.lit(float("inf"))), revenue))
+    saved = last_total_per_key(finite.where(F.col(key) != F.lit("")), key).select(
+        key, F.col("revenue").alias("saved_revenue"), F.lit(True).alias("is_saved")
+    )
+    now = current.where(F.col(key) != F.lit("")).select(key, F.col("revenue").alias("current_revenue"))
+    status = (
+        F.when(F.col("is_saved").isNull(), F.lit("unsaved"))
+        .when(F.col("current_revenue").isNull(), F.lit("gone"))
+        .when(F.col("saved_revenue").isNull(), F.lit("damaged"))
+        .when(F.abs(F.col("saved_revenue") - F.col("current_revenue")) > tolerance, F.lit("changed"))
+    )
+    both = saved.join(now, key, "full_outer")
+    return both.select(key, "saved_revenue", "current_revenue", status.alias("status")).where(F.col("status").isNotNull())

@@ -79,7 +79,7 @@ def driver_revenue_job(
     """
     totals = revenue_by_driver(trips_from_files(spark, input_paths))
     write_totals_tsv(totals, "hack_license", output_path, num_files)
-    return read_totals_tsv(spark, output_path).select("hack_license", "revenue")
+    return read_totals_tsv(spark, output_path, written_here=True).select("hack_license", "revenue")
 
 
 def line_quality_job(spark: SparkSession, input_paths: str | Iterable[str], output_path: str) -> DataFrame:
@@ -94,16 +94,19 @@ def line_quality_job(spark: SparkSession, input_paths: str | Iterable[str], outp
     return spark.read.parquet(output_path)
 
 
-def rank_saved_totals(spark: SparkSession, totals_paths: str | Iterable[str], k: int = 5) -> DataFrame:
+def rank_saved_totals(
+    spark: SparkSession, totals_paths: str | Iterable[str], k: int = 5, written_here: bool = False
+) -> DataFrame:
     """Top ``k`` drivers from saved totals files (folders are searched recursively).
 
     Lines with an empty id or a null or NaN revenue are skipped.  When an id
     was saved more than once, the most recently written file wins (latest
-    modification time, then path); a reduce step writes each id once per
-    file.
+    modification time, then path), and within a file the last line.
+    ``written_here`` says that the files come from :func:`driver_revenue_job`,
+    whose ids may hold tabs.
     """
-    saved = valid_totals(read_totals_tsv(spark, totals_paths, recursive=True))
-    written = F.struct(F.col("file_modified"), F.col("file_path"))
+    saved = valid_totals(read_totals_tsv(spark, totals_paths, recursive=True, written_here=written_here))
+    written = F.struct(F.col("file_modified"), F.col("file_path"), F.col("position"))
     latest = last_total_per_key(saved, "hack_license", order=written)
     return top_k_totals(latest, "hack_license", k)
 
@@ -113,12 +116,13 @@ def top_drivers_from_totals_job(
     totals_paths: str | Iterable[str],
     output_path: str,
     k: int = 5,
+    written_here: bool = False,
 ) -> DataFrame:
     """Rank saved driver totals and write the top ``k``, smallest revenue first.
 
     Returns ``(hack_license, revenue, rank)``, rank 1 for the most revenue.
     """
-    ranked = rank_saved_totals(spark, totals_paths, k)
+    ranked = rank_saved_totals(spark, totals_paths, k, written_here)
     write_ranked_tsv(ranked, "hack_license", output_path)
     return _read_ranked(spark, output_path, k)
 
@@ -137,13 +141,13 @@ def top_drivers_job(
     saved copy, so a rerun of the ranking never has to reread the fares.
     """
     driver_revenue_job(spark, input_paths, totals_path, num_files)
-    return top_drivers_from_totals_job(spark, totals_path, output_path, k)
+    return top_drivers_from_totals_job(spark, totals_path, output_path, k, written_here=True)
 
 
 def _read_ranked(spark: SparkSession, path: str, k: int) -> DataFrame:
     """A written top-``k`` list read back, with its ranks recomputed from
     revenue and id (the same order that produced the file)."""
-    saved = read_totals_tsv(spark, path).where(F.col("line") != F.lit(""))
+    saved = read_totals_tsv(spark, path, written_here=True).where(F.col("line") != F.lit(""))
     return top_k_totals(saved.select("hack_license", "revenue"), "hack_license", k)
 
 

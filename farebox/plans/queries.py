@@ -171,7 +171,7 @@ def sink_sharded_sorted(spark: SparkSession, tables_dir: str, output_path: str |
         F.col("hack_license").isNotNull()
     )
     write_totals_tsv(by_driver, "hack_license", out, SHARDS)
-    return read_totals_tsv(spark, out).select("hack_license", "revenue")
+    return read_totals_tsv(spark, out, written_here=True).select("hack_license", "revenue")
 
 
 # Raw fare lines ------------------------------------------------------------
@@ -231,6 +231,11 @@ def last_total_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.last_total_per_key(parsed, "hack_license", "line_id")
 
 
+def stale_driver_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers whose saved total is missing, damaged or no longer what their trips add up to."""
+    return totals.stale_totals(read_total_lines(spark, tables_dir), revenue.revenue_by_driver(read_trip_fares(spark, tables_dir)))
+
+
 def top_k_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best saved driver totals within each totals file."""
     lines = read_total_lines(spark, tables_dir).select("line_id", "file_name", "line")

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.totals_line import format_total, split_total, total_key, total_revenue
+from farebox.functions.totals_line import format_total, split_total, split_written_total, total_key, total_revenue
 from farebox.sources.text_files import read_lines
 
 
@@ -58,17 +58,22 @@ def read_totals_tsv(
     paths: str | Iterable[str],
     key: str = "hack_license",
     recursive: bool = False,
+    written_here: bool = False,
 ) -> DataFrame:
     """Saved totals read back, one row per line, blank lines included.
 
-    Columns: ``file_path``, ``file_modified``, ``line``, ``<key>`` (field 0 as
-    written) and ``revenue`` (double, null when missing or not a number).
+    Columns: ``file_path``, ``file_modified``, ``position`` (orders the lines of
+    a file), ``line``, ``<key>`` (field 0 as written) and ``revenue`` (double,
+    null when missing or not a number).  ``written_here`` reads files of
+    :func:`write_totals_tsv`, whose keys may hold tabs: the revenue follows the last one.
     """
     lines = read_lines(spark, paths, recursive=recursive)
-    fields = split_total(F.col("value"))
+    fields = (split_written_total if written_here else split_total)(F.col("value"))
     return lines.select(
         "file_path",
         "file_modified",
+        # A split of a file is read in order by one task.
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row")).alias("position"),
         F.col("value").alias("line"),
         total_key(fields).alias(key),
         total_revenue(fields).alias("revenue"),

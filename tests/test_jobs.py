@@ -157,3 +157,29 @@ def test_saved_totals_same_time_later_path_wins(spark, run_dir):
         os.utime(f"{run_dir}/saved/{run}/r-00000", (1_000_000, 1_000_000))
     got = jobs.top_drivers_from_totals_job(spark, [f"{run_dir}/saved"], f"{run_dir}/top").collect()
     assert [(r.hack_license, r.revenue) for r in got] == [("A", 4.0)]
+
+
+def test_ids_with_tabs_and_returns_survive_saved_totals(spark, run_dir):
+    os.makedirs(f"{run_dir}/fares")
+    ids = ["AB\tC", "D\rE", "F"]  # made up: real ids are hex digits
+    with open(f"{run_dir}/fares/a.csv", "w", newline="") as handle:
+        for n, driver in enumerate(ids, 1):
+            handle.write(f"v,{driver},CMT,2013-01-01 10:00:00,CSH,1,0,0,0,0,{n}0\n")
+    saved = jobs.driver_revenue_job(spark, f"{run_dir}/fares", f"{run_dir}/drivers").collect()
+    assert sorted(tuple(r) for r in saved) == [("AB\tC", 10.0), ("D\rE", 20.0), ("F", 30.0)]
+    top = jobs.top_drivers_job(spark, f"{run_dir}/fares", f"{run_dir}/again", f"{run_dir}/top").collect()
+    assert [r.hack_license for r in top] == ids
+
+
+def test_id_with_a_newline_is_refused(spark, run_dir):
+    df = spark.createDataFrame([("a\nb", 1.0)], "hack_license string, revenue double")
+    with pytest.raises(Exception, match="newline"):
+        write_totals_tsv(df, "hack_license", f"{run_dir}/out")
+
+
+def test_last_line_of_a_file_wins_for_a_repeated_id(spark, run_dir):
+    os.makedirs(f"{run_dir}/saved")
+    with open(f"{run_dir}/saved/r-00000", "w") as handle:
+        handle.write("A\t10.0\nB\t7.0\nA\t3.0\n")
+    got = jobs.rank_saved_totals(spark, f"{run_dir}/saved").collect()
+    assert [(r.hack_license, r.revenue) for r in got] == [("A", 3.0), ("B", 7.0)]
