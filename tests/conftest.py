@@ -7,21 +7,20 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[*]")
         .appName("farebox-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
     )
+    session = builder.getOrCreate()
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # A session takes this setting only when it starts.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    conf = session.sparkContext.getConf()
-    if not (conf.get("spark.checkpoint.dir", None) or session.conf.get("spark.checkpoint.dir", None)):
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
