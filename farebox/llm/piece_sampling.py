@@ -39,10 +39,11 @@ class PieceModel:
     def __init__(self, model: bytes, temperature: float = 1.0):
         sp = spm.SentencePieceProcessor(model_proto=model)
         size = sp.get_piece_size()
-        self.bytes = {int(sp.id_to_piece(i)[3:-1], 16): i for i in range(size) if sp.is_byte(i)}
+        self.byte_values = {i: int(sp.id_to_piece(i)[3:-1], 16) for i in range(size) if sp.is_byte(i)}
+        self.byte_ids = np.zeros(256, np.int64)
+        self.byte_ids[list(self.byte_values.values())] = list(self.byte_values)
         other = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         self.texts = {i: sp.id_to_piece(i).replace(BLANK, " ") for i in other}
-        self.byte_values = {i: b for b, i in self.bytes.items()}
         ranks = np.log(np.arange(size) + 10.0) / temperature
         self.scores = -ranks - np.log(np.exp(-ranks).sum())
         self.byte_score = float(np.mean([self.scores[i] for i in self.byte_values]))
@@ -81,9 +82,16 @@ class PieceModel:
 
     def ids(self, codes: np.ndarray) -> np.ndarray:
         """Piece ids; characters outside the vocabulary become their bytes."""
-        if (codes >= 0).all():
+        outside = codes < 0
+        if not outside.any():
             return codes
-        return np.array([i for c in codes.tolist() for i in ([c] if c >= 0 else [self.bytes[b] for b in chr(-1 - c).encode()])])
+        points = -1 - codes[outside]
+        data = points.astype("<u4").tobytes().decode("utf-32-le").encode()
+        count = np.ones(len(codes), np.int64)
+        count[outside] += (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+        ids = np.repeat(codes, count)
+        ids[np.repeat(outside, count)] = self.byte_ids[np.frombuffer(data, np.uint8)]
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` encode."""
