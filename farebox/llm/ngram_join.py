@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
-from farebox.llm.text_batches import Texts, mix, ngrams, saved, slices
+from farebox.llm.text_batches import Texts, groups, mix, ngrams, saved, slices
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -123,23 +123,6 @@ def _split(rows: DataFrame, levels: int, runs: int = 0) -> DataFrame:
     return rows.mapInArrow(split, "path long, set_key long, sketch binary")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Runs of rows with equal ``key``, also across batches; callers bound the size of groups."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(key).to_numpy()
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, end in zip(edges, edges[1:]):
-            if start == end:
-                continue
-            if held and held[-1].column(key)[0].as_py() != keys[start]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _least_linked(linked: np.ndarray) -> np.ndarray:
     """For every row of a symmetric matrix of links, the first row of its component."""
     label, n = np.arange(len(linked)), len(linked)
@@ -157,7 +140,7 @@ def _compare_sketches(buckets: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
-        for group in _groups(batches, "path"):
+        for group in groups(batches, "path"):
             keys, tokens = group.column("set_key").to_numpy(), _tokens(group.column("sketch"))
             if len(keys) == 2:
                 if (tokens[0] == tokens[1]).sum() >= enough:
@@ -216,7 +199,7 @@ def _compare_sets(blocks: DataFrame) -> DataFrame:
         return common * (1 + SIMILARITY) >= SIMILARITY * (size[:, None] + size[None, :]) - 1e-3
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "unit"):
+        for group in groups(batches, "unit"):
             group = group.combine_chunks()
             keys, side = group.column("set_key").to_numpy(), group.column("side").to_numpy()
             hashes, owner = ngram_sets(Texts(group.column("text").chunk(0)))

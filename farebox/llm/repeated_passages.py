@@ -4,13 +4,13 @@ A suffix array of the whole corpus would show every repeated string, but no task
 can hold one.  Instead, each 50-byte string is anchored at its least-hashed 16-byte
 piece, so that equal strings share an anchor wherever they stand.  Strings whose
 anchor occurs in one document only are unique.  The others are gathered by anchor
-into bins that a task can hold.
+into bins, where those that share 33 bytes around the anchor are compared.
 
-Within a bin, shards of strings are sorted on their own into Burrows-Wheeler
-transforms, and the transforms are merged: starting from the shards one after the
-other, the interleave is refined by five characters of context at a time.  The rounds
-in which neighbours part give their common prefixes, so after 10 rounds the
-intervals of equal 50-byte strings are known without sorting all suffixes again.
+Shards of such strings are sorted on their own into Burrows-Wheeler transforms, and
+the transforms are merged: starting from the shards one after the other, the
+interleave is refined by ten characters of context at a time.  The rounds in which
+neighbours part give their common prefixes, so after 5 rounds the intervals of equal
+50-byte strings are known without sorting all suffixes again.
 """
 
 from __future__ import annotations
@@ -23,96 +23,147 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.text_batches import Texts, mix, saved, slices
+from farebox.llm.text_batches import Texts, groups, mix, saved, slices
 
 LENGTH = 50
 GRAM = 16
-# Characters by which a round of merging refines the interleave; divides LENGTH.
-CONTEXT = 5
+# Characters by which a round of merging refines the interleave; even, and divides LENGTH.
+CONTEXT = 10
 # Small enough for a processor's cache.
-BIN_BYTES = 1 << 19
+MERGED_BYTES = 1 << 19
 SHARD_BYTES = 1 << 17
+BIN_BYTES = 1 << 20
 # One bit for each hash of an anchor; chance hits only add strings to compare.
 FILTER_BITS = 27
+BUCKET_BYTES = 1 << 24
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first start and number of starts of every run of 50-byte strings with one anchor."""
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position on as one number, without copying."""
+    return np.ndarray(max(0, len(data) - 7), "<u8", np.ascontiguousarray(data), 0, (1,))
+
+
+def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 50-byte strings with one anchor: its hash, the first start, the number of starts, and where the anchor stands."""
     n, window = len(texts.data), LENGTH - GRAM + 1
     if n < LENGTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    data = np.append(texts.data, np.zeros(GRAM + 8, np.uint8))
-    eight = np.empty(n + 8, np.uint64)
-    for k in range(8):
-        own = eight[k::8]
-        own[:] = data[k : k + 8 * len(own)].view("<u8")
-    least = mix(eight[:n] * _MULTIPLIER + mix(eight[8 : n + 8]))
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    eight = _eight_bytes(np.append(texts.data, np.zeros(GRAM, np.uint8)))
+    anchor = eight[:n] * _MULTIPLIER
+    anchor ^= anchor >> np.uint64(32)
+    anchor += eight[8 : n + 8]
+    anchor = mix(anchor)
+    # The low bits hold the position, so of equal hashes the leftmost is the least.
+    place = np.uint64(max(20, n.bit_length()))
+    least = anchor >> place << place | np.arange(n, dtype=np.uint64)
     width = 1
     while width < window:
         step = min(width, window - width)
         least[: n - step] = np.minimum(least[: n - step], least[step:])
         width += step
-    whole = np.zeros(n, bool)
-    lengths = np.diff(texts.offsets)
-    for start, length in zip(texts.offsets[:-1][lengths >= LENGTH].tolist(), lengths[lengths >= LENGTH].tolist()):
-        whole[start : start + length - LENGTH + 1] = True
-    changed = np.append(True, (least[1:] != least[:-1]) | ~whole[:-1])[:n] & whole
-    starts = np.flatnonzero(changed)
-    upto = np.concatenate([[0], np.cumsum(whole)])
-    return least[starts], starts, np.diff(np.append(upto[starts], upto[-1]))
+    changed = np.append(True, least[1:] != least[:-1])
+    changed[texts.offsets[:-1][texts.offsets[:-1] < n]] = True
+    start = np.flatnonzero(changed)
+    end = np.minimum(np.append(start[1:], n), texts.offsets[texts.rows_of(start) + 1] - LENGTH + 1)
+    start, end = start[end > start], end[end > start]
+    at = (least[start] & ((np.uint64(1) << place) - np.uint64(1))).astype(np.int64)
+    return anchor[at], start, end - start, at
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
 
 
+def _twice_at_most(values: np.ndarray) -> np.ndarray:
+    """``values`` in order, each as often as it occurs but no more than twice."""
+    values = np.sort(values)
+    return values[np.append([True, True], values[2:] != values[:-2])[: len(values)]]
+
+
 def shared_anchors(docs: DataFrame) -> np.ndarray:
-    """A bit map of the anchors that two or more documents have."""
+    """A bit map of the anchors that two or more documents have.
+
+    Anchors travel packed by bucket, a range of the bit map, and each at most
+    twice from a batch; so a frequent anchor stays small.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bucket_bits = min(FILTER_BITS - 6, (total // BUCKET_BYTES).bit_length() + 1)
+    width = FILTER_BITS - bucket_bits
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            found = [np.zeros(0, np.uint64)]
+            for part in slices(batch, "text", 1 << 20):
                 texts = Texts(part.column("text"))
-                anchor, start, _ = anchored_runs(texts)
+                anchor, start, *_ = anchored_runs(texts)
+                # An anchor counts once for a document: runs that repeat it there are left out.
                 row = texts.rows_of(start)
-                own, first, place = np.unique(anchor, return_index=True, return_inverse=True)
-                several = np.zeros(len(own), bool)
-                several[place[row != row[first][place]]] = True
-                yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(1 + several.astype(np.int32))], ["anchor", "docs"])
-
-    found = docs.select("text").mapInArrow(anchors, "anchor long, docs int").groupBy("anchor").agg(F.sum("docs").alias("docs")).where("docs > 1")
-    bit = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    words = found.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    table, rows = np.zeros(1 << (FILTER_BITS - 6), np.int64), words.toArrow()
-    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
-def _pieces(docs: DataFrame, table: np.ndarray, with_text: bool) -> DataFrame:
-    """The runs of ``docs`` whose anchor may be shared: where they are, a key of their bytes, and the bytes."""
+                order = np.lexsort((row, anchor)) if len(anchor) else start
+                anchor, row = anchor[order], row[order]
+                found.append(anchor[np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))[: len(anchor)]])
+            own = _twice_at_most(np.concatenate(found))
+            bucket = (own >> np.uint64(64 - bucket_bits)).astype(np.int64)
+            edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(own)])
+            packed = [part.tobytes() for part in np.split(own, edges[1:])] if len(own) else []
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[edges]), pa.array(packed, pa.binary())], ["bucket", "anchors"])
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, "bucket"):
+            own = np.sort(np.frombuffer(b"".join(group["anchors"].to_pylist()), np.uint64))
+            again = own[1:][own[1:] == own[:-1]]
+            flags = np.zeros(1 << width, bool)
+            flags[(again >> np.uint64(64 - FILTER_BITS) & np.uint64((1 << width) - 1)).astype(np.int64)] = True
+            yield pa.RecordBatch.from_arrays([group["bucket"].combine_chunks().slice(0, 1), pa.array([np.packbits(flags).tobytes()], pa.binary())], ["bucket", "bits"])
+
+    buckets = docs.select("text").mapInArrow(anchors, "bucket long, anchors binary").repartition("bucket").sortWithinPartitions("bucket")
+    table = np.zeros((1 << bucket_bits, 1 << (width - 3)), np.uint8)
+    for row in buckets.mapInArrow(bits, "bucket long, bits binary").toLocalIterator():
+        table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return table.reshape(-1)
+
+
+def shared_runs(docs: DataFrame, table: np.ndarray) -> DataFrame:
+    """The runs of ``docs`` whose anchor may be shared.
+
+    ``piece`` is a key of a run's bytes.  Of equal runs in a batch one carries the
+    ``bytes``, where the anchor is in them (``at``), and the least and greatest id.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(table)
+    names = ["anchor", "piece", "doc_id", "text_key", "start", "first", "last", "at", "bytes"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts, before = [], 0
             for part in slices(batch, "text", 1 << 20):
                 texts = Texts(part.column("text"))
-                anchor, start, count = anchored_runs(texts)
-                bit = anchor >> np.uint64(64 - FILTER_BITS)
-                known = (shared.value[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-                anchor, start, end = anchor[known], start[known], start[known] + count[known] + LENGTH - 1
-                row = texts.rows_of(start)
-                columns = [pa.array(anchor.view(np.int64)), pa.array(texts.hashes(start, end).view(np.int64)), part.column("doc_id").take(pa.array(row))]
-                if with_text:
-                    raw = texts.data.tobytes()
-                    columns.append(pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary()))
-                else:
-                    columns += [part.column("text_key").take(pa.array(row)), pa.array(start - texts.offsets[row])]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-    extra = "bytes binary" if with_text else "text_key long, start long"
-    names = ["anchor", "piece", "doc_id", *(["bytes"] if with_text else ["text_key", "start"])]
-    return docs.mapInArrow(cut, f"anchor long, piece long, doc_id long, {extra}")
+                anchor, start, count, at = anchored_runs(texts)
+                bit = (anchor >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                known = np.flatnonzero(shared.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
+                anchor, start, at = anchor[known], start[known], at[known]
+                end = start + count[known] + LENGTH - 1
+                parts.append((anchor, texts.hashes(start, end), start + before, end + before, at - start))
+                before += len(texts.data)
+            if not parts:
+                continue
+            anchor, piece, start, end, at = (np.concatenate(x) for x in zip(*parts))
+            texts = Texts(batch.column("text"))
+            row = texts.rows_of(start)
+            doc = batch.column("doc_id").to_numpy()[row]
+            order = np.lexsort((doc, piece))
+            edges = np.flatnonzero(np.append(True, piece[order][1:] != piece[order][:-1])[: len(order)])
+            own, last = order[edges], np.append(edges, len(order))[1:] - 1
+            chosen = np.zeros(len(order), bool)
+            chosen[own] = True
+            greatest = np.zeros(len(order), np.int64)
+            greatest[own] = doc[order[last]]
+            raw = texts.data.tobytes()
+            cuts = [raw[a:b] if c else None for a, b, c in zip(start.tolist(), end.tolist(), chosen.tolist())]
+            columns = [anchor.view(np.int64), piece.view(np.int64), doc, batch.column("text_key").to_numpy()[row], start - texts.offsets[row]]
+            columns += [pa.array(x, mask=~chosen) for x in (doc, greatest, at)]
+            yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in columns], pa.array(cuts, pa.binary())], names)
+
+    return docs.mapInArrow(cut, ", ".join(f"{name} long" for name in names[:-1]) + ", bytes binary")
 
 
 def _blocks(data: np.ndarray, size: int) -> np.ndarray:
@@ -127,7 +178,7 @@ def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``keys``, and the rank of each among the different ones."""
     order = np.argsort(keys)
     rank, own = np.empty(len(keys), np.int64), keys[order]
-    rank[order] = np.cumsum(np.append(False, own[1:] != own[:-1]))
+    rank[order] = np.cumsum(np.append(False, own[1:] != own[:-1]), dtype=np.int32)
     return order, rank
 
 
@@ -142,78 +193,115 @@ def sorted_shard(data: np.ndarray) -> np.ndarray:
 def _stable_order(ranks: np.ndarray) -> np.ndarray:
     """Stable order of small numbers, 16 bits at a time, which are sorted by counting."""
     order = np.argsort(ranks.astype(np.uint16), kind="stable")
-    high = ranks >> 16
-    return order[np.argsort(high[order].astype(np.uint16), kind="stable")] if high.any() else order
+    high = (ranks >> 16).astype(np.uint16)
+    return order[np.argsort(high[order], kind="stable")] if high.any() else order
 
 
 def merged_intervals(shards: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the joined shards in merged order, and the number of the interval of equal 50-byte strings each is in."""
     orders = [sorted_shard(s) for s in shards]
     before = np.cumsum([0] + [len(s) for s in shards])
-    # The transform holds the five characters before every sorted rotation, as their rank in all shards.
-    _, rank = _ranked(np.concatenate([np.roll(_blocks(s, CONTEXT), CONTEXT) for s in shards]))
-    transform = np.concatenate([rank[o + b] for o, b in zip(orders, before)]).astype(np.int32)
+    # A transform holds the ten characters before every sorted rotation, as their rank in all shards.
+    half = CONTEXT // 2
+    _, rank = _ranked(np.concatenate([_blocks(s, half) for s in shards]))
+    pairs = [r * len(rank) + np.roll(r, -half) for r in np.split(rank, before[1:-1])]
+    _, rank = _ranked(np.concatenate([np.roll(p, CONTEXT) for p in pairs]))
+    transforms = [rank[o + b].astype(np.int32) for o, b in zip(orders, before)]
     source = np.repeat(np.arange(len(shards), dtype=np.uint16), np.diff(before))
-    interval = np.zeros(len(source), np.int32)
+    interval, context = np.zeros(len(source), np.int32), np.empty(len(source), np.int32)
     for _ in range(LENGTH // CONTEXT):
-        context = np.empty_like(transform)
-        context[np.argsort(source, kind="stable")] = transform
+        for k, transform in enumerate(transforms):
+            context[source == k] = transform
         order = _stable_order(context)
-        source, interval, context = source[order], interval[order], context[order]
-        interval = np.cumsum(np.append(False, (context[1:] != context[:-1]) | (interval[1:] != interval[:-1])), dtype=np.int32)
+        source, interval, own = source[order], interval[order], context[order]
+        interval = np.cumsum(np.append(False, (own[1:] != own[:-1]) | (interval[1:] != interval[:-1])), dtype=np.int32)
     positions = np.empty(len(source), np.int64)
-    positions[np.argsort(source, kind="stable")] = np.concatenate([o + b for o, b in zip(orders, before)])
+    for k, (order, begin) in enumerate(zip(orders, before)):
+        positions[source == k] = order + begin
     return positions, interval
 
 
-def _first_owners(pieces: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every 50-byte string of every piece: the piece, the offset and the least owner of an equal string."""
-    lengths = np.array([len(p) for p in pieces])
+def _ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the ranges, one range after the other."""
+    return np.repeat(begins - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _least_owners(data: np.ndarray, lengths: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of 50-byte strings of the pieces joined in ``data``: the piece, the offset, the number of strings and the least owner of equal ones."""
     begins = np.cumsum(lengths) - lengths
-    data = np.frombuffer(b"".join(pieces), np.uint8)
     cuts = np.flatnonzero(np.diff(begins // SHARD_BYTES)) + 1
     positions, interval = merged_intervals(np.split(data, begins[cuts]))
-    piece = np.searchsorted(begins, positions, side="right") - 1
-    offset = positions - begins[piece]
-    inside = offset + LENGTH <= lengths[piece]
-    piece, offset, interval = piece[inside], offset[inside], interval[inside]
+    owner_at = np.repeat(owners, lengths)
+    inside = np.ones(len(data), bool)
+    inside[_ranges(begins + lengths - LENGTH + 1, np.full(len(lengths), LENGTH - 1))] = False
+    held = inside[positions]
+    positions, interval = positions[held], interval[held]
     edges = np.flatnonzero(np.append(True, interval[1:] != interval[:-1]))
-    first = np.repeat(np.minimum.reduceat(owners[piece], edges), np.diff(np.append(edges, len(piece))))
-    order = np.lexsort((offset, piece))
-    return piece[order], offset[order], first[order]
+    least = np.zeros(len(data), np.int64)
+    least[positions] = np.repeat(np.minimum.reduceat(owner_at[positions], edges), np.diff(np.append(edges, len(positions))))
+    start = np.flatnonzero(inside)
+    new = np.flatnonzero(np.append(True, (np.diff(start) > 1) | (least[start[1:]] != least[start[:-1]])))
+    first = start[new]
+    piece = np.searchsorted(begins, first, side="right") - 1
+    return piece, first - begins[piece], np.diff(np.append(new, len(start))), least[first]
 
 
-def first_documents(pieces: DataFrame) -> DataFrame:
-    """For every different piece (``anchor``, ``piece``, ``first``, ``bytes``) runs of starts with the least id that has their strings."""
+def _first_owners(data: np.ndarray, lengths: np.ndarray, at: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """As :func:`_least_owners`, but only strings that share 33 bytes with another piece are merged.
+
+    A 50-byte string reaches 17 bytes to the left of its anchor or 17 to the right.
+    """
+    reach, count = (LENGTH - GRAM) // 2, lengths - LENGTH + 1
+    begins, eight = np.cumsum(lengths) - lengths, _eight_bytes(data)
+    middle = np.clip(at - reach + 1, 0, count)
+    piece = np.tile(np.arange(len(lengths)), 2)
+    start, end = np.concatenate([np.zeros_like(middle), middle]), np.concatenate([middle, count])
+    left = np.arange(len(piece)) < len(lengths)
+    some = end > start
+    piece, start, end, left = piece[some], start[some], end[some], left[some]
+    around = begins[piece] + at[piece] - np.where(left, reach, 0)
+    key = left.astype(np.uint64)
+    for k in (0, 8, 16, 24, reach + GRAM - 8):
+        key = mix(key * _MULTIPLIER + eight[around + k])
+    order = np.argsort(key, kind="stable")
+    piece, start, end, key = piece[order], start[order], end[order], key[order]
+    same = key[1:] == key[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    found = [(piece[~shared], start[~shared], (end - start)[~shared], owners[piece[~shared]])]
+    piece, start, end, key = piece[shared], start[shared], end[shared], key[shared]
+    if len(piece):
+        size = end - start + LENGTH - 1
+        new = np.append(True, key[1:] != key[:-1])
+        # Strings with one key stay together.
+        part = ((np.cumsum(size) - size)[new] // MERGED_BYTES)[np.cumsum(new) - 1]
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for a, b in zip(edges, edges[1:]):
+            own, offset, strings, least = _least_owners(data[_ranges(begins[piece[a:b]] + start[a:b], size[a:b])], size[a:b], owners[piece[a:b]])
+            found.append((piece[a:b][own], start[a:b][own] + offset, strings, least))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def first_documents(runs: DataFrame) -> DataFrame:
+    """For every different piece (``anchor``, ``piece``) of ``runs``: ranges of its strings that a later document has, with the least id that has them."""
+    pieces = runs.where(F.col("bytes").isNotNull()).select("anchor", "piece", "first", "last", "at", "bytes")
     total = pieces.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    bins = 1 + total // BIN_BYTES
+    names = ["anchor", "piece", "offset", "count", "first"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[pa.RecordBatch]] = {}
-
-        def finish(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(rows)
-            piece, offset, first = _first_owners(table["bytes"].to_pylist(), table["first"].to_numpy())
-            new = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (first[1:] != first[:-1])))
-            take = pa.array(piece[new])
-            columns = [table[c].combine_chunks().take(take) for c in ("anchor", "piece")]
-            columns = [c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns]
-            count = np.diff(np.append(new, len(piece)))
-            return pa.RecordBatch.from_arrays([*columns, pa.array(offset[new]), pa.array(count), pa.array(first[new])], ["anchor", "piece", "offset", "count", "first"])
-
-        for batch in batches:
-            bin_ = batch.column("bin").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(bin_)) + 1).tolist(), len(bin_)]
-            for start, end in zip(edges, edges[1:]):
-                if end > start:
-                    if held and int(bin_[start]) not in held:
-                        yield finish(held.popitem()[1])
-                    held.setdefault(int(bin_[start]), []).append(batch.slice(start, end - start))
-        if held:
-            yield finish(held.popitem()[1])
-
-    binned = pieces.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(bins)))
-    return binned.repartition("bin").sortWithinPartitions("bin").mapInArrow(merge, "anchor long, piece long, offset long, count long, first long")
+        for group in groups(batches, "bin"):
+            anchor, piece, first, last, at = (group[c].to_numpy() for c in ("anchor", "piece", "first", "last", "at"))
+            order = np.lexsort((piece, anchor))
+            edges = np.flatnonzero(np.append(True, (piece[order][1:] != piece[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])))
+            own, first, last = order[edges], np.minimum.reduceat(first[order], edges), np.maximum.reduceat(last[order], edges)
+            held = group["bytes"].take(pa.array(own)).to_pylist()
+            lengths = np.fromiter(map(len, held), np.int64, len(held))
+            row, offset, count, least = _first_owners(np.frombuffer(b"".join(held), np.uint8), lengths, at[own], first)
+            later = least < last[row]
+            row, offset, count, least = row[later], offset[later], count[later], least[later]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[own][row], piece[own][row], offset, count, least)], names)
+
+    binned = pieces.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(1 + total // BIN_BYTES)))
+    return binned.repartition("bin").sortWithinPartitions("bin").mapInArrow(merge, ", ".join(f"{name} long" for name in names))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -226,10 +314,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = _prepared(docs)
     known = texts.where(F.col("doc_id").isNotNull())
-    table = shared_anchors(known)
-    different = _pieces(known, table, True).groupBy("anchor", "piece").agg(F.min("doc_id").alias("first"), F.max("bytes").alias("bytes"))
-    firsts = first_documents(saved(different, "passage-pieces"))
-    found = _pieces(known, table, False).join(firsts, ["anchor", "piece"]).where(F.col("first") < F.col("doc_id"))
+    runs = saved(shared_runs(known, shared_anchors(known)), "shared-passages")
+    found = runs.select("anchor", "piece", "doc_id", "text_key", "start").join(first_documents(runs).withColumnRenamed("first", "owner"), ["anchor", "piece"]).where(F.col("owner") < F.col("doc_id"))
     begin = F.col("start") + F.col("offset")
     spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(F.struct(begin.alias("start"), (begin + F.col("count") + LENGTH - 1).alias("end")))).alias("found"))
     joined = texts.join(spans, (F.col("doc_id") == F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select("doc_id", "text", "found")
