@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +73,33 @@ def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"), F.xxhash64("doc_id", key).alias("row_key"), "text")
+
+
+def first_copies(docs: DataFrame) -> np.ndarray:
+    """A bit map of the ``row_key`` of every document that is the first with its text.
+
+    Later copies lose their whole text, so their strings need no search.  Chance hits only add work.
+    """
+    first = docs.groupBy("text_key").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    bit = F.shiftrightunsigned("row_key", 64 - FILTER_BITS)
+    words = first.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
+    table, rows = np.zeros(1 << (FILTER_BITS - 6), np.int64), words.toArrow()
+    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _kept(batch: pa.RecordBatch, firsts: np.ndarray) -> pa.RecordBatch:
+    bit = batch.column("row_key").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return batch.filter(pa.array((firsts[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) == 1))
+
+
+def later_copies(docs: DataFrame) -> DataFrame:
+    """All strings of every document (``doc_id``, ``text_key``, ``begin``, ``count``) whose text an earlier one has."""
+    rows = docs.select("doc_id", "text_key", F.octet_length("text").alias("size")).where(F.col("size") >= LENGTH)
+    first = rows.groupBy("text_key").agg(F.min("doc_id").alias("owner"))
+    return rows.join(first, "text_key").where("owner < doc_id").select("doc_id", "text_key", F.lit(0).cast("long").alias("begin"), (F.col("size") - LENGTH + 1).cast("long").alias("count"))
 
 
 def _twice_at_most(values: np.ndarray) -> np.ndarray:
@@ -81,11 +108,11 @@ def _twice_at_most(values: np.ndarray) -> np.ndarray:
     return values[np.append([True, True], values[2:] != values[:-2])[: len(values)]]
 
 
-def shared_anchors(docs: DataFrame) -> np.ndarray:
+def shared_anchors(docs: DataFrame, firsts: Broadcast) -> np.ndarray:
     """A bit map of the anchors that two or more documents have.
 
-    Anchors travel packed by bucket, a range of the bit map, and each at most
-    twice from a batch; so a frequent anchor stays small.
+    Anchors travel packed by bucket, a range of the bit map, as the next 32 bits of
+    their hash, and each at most twice from a batch; so a frequent anchor stays small.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = min(FILTER_BITS - 6, (total // BUCKET_BYTES).bit_length() + 1)
@@ -94,7 +121,7 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(_kept(batch, firsts.value), "text", 1 << 20):
                 texts = Texts(part.column("text"))
                 anchor, start, *_ = anchored_runs(texts)
                 # An anchor counts once for a document: runs that repeat it there are left out.
@@ -105,36 +132,37 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
             own = _twice_at_most(np.concatenate(found))
             bucket = (own >> np.uint64(64 - bucket_bits)).astype(np.int64)
             edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[: len(own)])
-            packed = [part.tobytes() for part in np.split(own, edges[1:])] if len(own) else []
+            rest = (own << np.uint64(bucket_bits) >> np.uint64(32)).astype(np.uint32)
+            packed = [part.tobytes() for part in np.split(rest, edges[1:])] if len(own) else []
             yield pa.RecordBatch.from_arrays([pa.array(bucket[edges]), pa.array(packed, pa.binary())], ["bucket", "anchors"])
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "bucket"):
-            own = np.sort(np.frombuffer(b"".join(group["anchors"].to_pylist()), np.uint64))
+            own = np.sort(np.frombuffer(b"".join(group["anchors"].to_pylist()), np.uint32))
             again = own[1:][own[1:] == own[:-1]]
             flags = np.zeros(1 << width, bool)
-            flags[(again >> np.uint64(64 - FILTER_BITS) & np.uint64((1 << width) - 1)).astype(np.int64)] = True
+            flags[again >> np.uint32(32 - width)] = True
             yield pa.RecordBatch.from_arrays([group["bucket"].combine_chunks().slice(0, 1), pa.array([np.packbits(flags).tobytes()], pa.binary())], ["bucket", "bits"])
 
-    buckets = docs.select("text").mapInArrow(anchors, "bucket long, anchors binary").repartition("bucket").sortWithinPartitions("bucket")
+    buckets = docs.select("row_key", "text").mapInArrow(anchors, "bucket long, anchors binary").repartition("bucket").sortWithinPartitions("bucket")
     table = np.zeros((1 << bucket_bits, 1 << (width - 3)), np.uint8)
     for row in buckets.mapInArrow(bits, "bucket long, bits binary").toLocalIterator():
         table[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
     return table.reshape(-1)
 
 
-def shared_runs(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def shared_runs(docs: DataFrame, firsts: Broadcast, table: np.ndarray) -> DataFrame:
     """The runs of ``docs`` whose anchor may be shared.
 
     ``piece`` is a key of a run's bytes.  Of equal runs in a batch one carries the
-    ``bytes``, where the anchor is in them (``at``), and the least and greatest id.
+    ``bytes``, the anchor and where it is in them (``at``), and the least and greatest id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
-    names = ["anchor", "piece", "doc_id", "text_key", "start", "first", "last", "at", "bytes"]
+    names = ["piece", "doc_id", "text_key", "start", "anchor", "first", "last", "at", "bytes"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, before = [], 0
+            batch, parts, before = _kept(batch, firsts.value), [], 0
             for part in slices(batch, "text", 1 << 20):
                 texts = Texts(part.column("text"))
                 anchor, start, count, at = anchored_runs(texts)
@@ -159,8 +187,8 @@ def shared_runs(docs: DataFrame, table: np.ndarray) -> DataFrame:
             greatest[own] = doc[order[last]]
             raw = texts.data.tobytes()
             cuts = [raw[a:b] if c else None for a, b, c in zip(start.tolist(), end.tolist(), chosen.tolist())]
-            columns = [anchor.view(np.int64), piece.view(np.int64), doc, batch.column("text_key").to_numpy()[row], start - texts.offsets[row]]
-            columns += [pa.array(x, mask=~chosen) for x in (doc, greatest, at)]
+            columns = [piece.view(np.int64), doc, batch.column("text_key").to_numpy()[row], start - texts.offsets[row]]
+            columns += [pa.array(x, mask=~chosen) for x in ((anchor >> np.uint64(32)).astype(np.int64), doc, greatest, at)]
             yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in columns], pa.array(cuts, pa.binary())], names)
 
     return docs.mapInArrow(cut, ", ".join(f"{name} long" for name in names[:-1]) + ", bytes binary")
@@ -282,26 +310,26 @@ def _first_owners(data: np.ndarray, lengths: np.ndarray, at: np.ndarray, owners:
 
 
 def first_documents(runs: DataFrame) -> DataFrame:
-    """For every different piece (``anchor``, ``piece``) of ``runs``: ranges of its strings that a later document has, with the least id that has them."""
+    """For every different ``piece`` of ``runs``: ranges of its strings that a later document has, with the least id that has them (``owner``)."""
     pieces = runs.where(F.col("bytes").isNotNull()).select("anchor", "piece", "first", "last", "at", "bytes")
     total = pieces.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    names = ["anchor", "piece", "offset", "count", "first"]
+    names = ["piece", "offset", "count", "owner"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "bin"):
-            anchor, piece, first, last, at = (group[c].to_numpy() for c in ("anchor", "piece", "first", "last", "at"))
-            order = np.lexsort((piece, anchor))
-            edges = np.flatnonzero(np.append(True, (piece[order][1:] != piece[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])))
+            piece, first, last, at = (group[c].to_numpy() for c in ("piece", "first", "last", "at"))
+            order = np.argsort(piece)
+            edges = np.flatnonzero(np.append(True, piece[order][1:] != piece[order][:-1]))
             own, first, last = order[edges], np.minimum.reduceat(first[order], edges), np.maximum.reduceat(last[order], edges)
             held = group["bytes"].take(pa.array(own)).to_pylist()
             lengths = np.fromiter(map(len, held), np.int64, len(held))
             row, offset, count, least = _first_owners(np.frombuffer(b"".join(held), np.uint8), lengths, at[own], first)
             later = least < last[row]
             row, offset, count, least = row[later], offset[later], count[later], least[later]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor[own][row], piece[own][row], offset, count, least)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (piece[own][row], offset, count, least)], names)
 
     binned = pieces.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(1 + total // BIN_BYTES)))
-    return binned.repartition("bin").sortWithinPartitions("bin").mapInArrow(merge, ", ".join(f"{name} long" for name in names))
+    return binned.drop("anchor").repartition("bin").sortWithinPartitions("bin").mapInArrow(merge, ", ".join(f"{name} long" for name in names))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -314,10 +342,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = _prepared(docs)
     known = texts.where(F.col("doc_id").isNotNull())
-    runs = saved(shared_runs(known, shared_anchors(known)), "shared-passages")
-    found = runs.select("anchor", "piece", "doc_id", "text_key", "start").join(first_documents(runs).withColumnRenamed("first", "owner"), ["anchor", "piece"]).where(F.col("owner") < F.col("doc_id"))
-    begin = F.col("start") + F.col("offset")
-    spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(F.struct(begin.alias("start"), (begin + F.col("count") + LENGTH - 1).alias("end")))).alias("found"))
+    firsts = docs.sparkSession.sparkContext.broadcast(first_copies(known))
+    runs = saved(shared_runs(known, firsts, shared_anchors(known, firsts)), "shared-passages")
+    found = runs.select("piece", "doc_id", "text_key", "start").join(first_documents(runs), "piece").where("owner < doc_id")
+    found = found.select("doc_id", "text_key", (F.col("start") + F.col("offset")).alias("begin"), "count").unionByName(later_copies(known))
+    span = F.struct(F.col("begin").alias("start"), (F.col("begin") + F.col("count") + LENGTH - 1).alias("end"))
+    spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(span)).alias("found"))
     joined = texts.join(spans, (F.col("doc_id") == F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select("doc_id", "text", "found")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

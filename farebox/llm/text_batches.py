@@ -34,7 +34,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     after an executor is lost.
     """
     path = shared_output_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
