@@ -73,8 +73,8 @@ def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 
 
 def _prepared(docs: DataFrame) -> DataFrame:
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), key.alias("text_key"), F.xxhash64("doc_id", key).alias("row_key"), "text")
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+    return keyed.withColumn("row_key", F.xxhash64("doc_id", "text_key"))
 
 
 def first_copies(docs: DataFrame) -> np.ndarray:
@@ -82,8 +82,8 @@ def first_copies(docs: DataFrame) -> np.ndarray:
 
     Later copies lose their whole text, so their strings need no search.  Chance hits only add work.
     """
-    first = docs.groupBy("text_key").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
-    bit = F.shiftrightunsigned("row_key", 64 - FILTER_BITS)
+    first = docs.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    bit = F.shiftrightunsigned(F.xxhash64("doc_id", "text_key"), 64 - FILTER_BITS)
     words = first.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits"))
     table, rows = np.zeros(1 << (FILTER_BITS - 6), np.int64), words.toArrow()
     table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
@@ -161,8 +161,9 @@ def shared_runs(docs: DataFrame, firsts: Broadcast, table: np.ndarray) -> DataFr
     names = ["piece", "doc_id", "text_key", "start", "anchor", "first", "last", "at", "bytes"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch, parts, before = _kept(batch, firsts.value), [], 0
+        # Rows leave in small batches, because shared runs take more room than the text.
+        for batch in (some for batch in batches for some in slices(_kept(batch, firsts.value), "text")):
+            parts, before = [], 0
             for part in slices(batch, "text", 1 << 20):
                 texts = Texts(part.column("text"))
                 anchor, start, count, at = anchored_runs(texts)
@@ -172,8 +173,6 @@ def shared_runs(docs: DataFrame, firsts: Broadcast, table: np.ndarray) -> DataFr
                 end = start + count[known] + LENGTH - 1
                 parts.append((anchor, texts.hashes(start, end), start + before, end + before, at - start))
                 before += len(texts.data)
-            if not parts:
-                continue
             anchor, piece, start, end, at = (np.concatenate(x) for x in zip(*parts))
             texts = Texts(batch.column("text"))
             row = texts.rows_of(start)
