@@ -108,13 +108,12 @@ def _twice_at_most(values: np.ndarray) -> np.ndarray:
     return values[np.append([True, True], values[2:] != values[:-2])[: len(values)]]
 
 
-def shared_anchors(docs: DataFrame, firsts: Broadcast) -> np.ndarray:
-    """A bit map of the anchors that two or more documents have.
+def shared_anchors(docs: DataFrame, firsts: Broadcast, total: int) -> np.ndarray:
+    """A bit map of the anchors that two or more documents have, whose texts have ``total`` bytes.
 
     Anchors travel packed by bucket, a range of the bit map, as the next 32 bits of
     their hash, and each at most twice from a batch; so a frequent anchor stays small.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = min(FILTER_BITS - 6, (total // BUCKET_BYTES).bit_length() + 1)
     width = FILTER_BITS - bucket_bits
 
@@ -151,14 +150,14 @@ def shared_anchors(docs: DataFrame, firsts: Broadcast) -> np.ndarray:
     return table.reshape(-1)
 
 
-def shared_runs(docs: DataFrame, firsts: Broadcast, table: np.ndarray) -> DataFrame:
-    """The runs of ``docs`` whose anchor may be shared.
+def shared_runs(docs: DataFrame, firsts: Broadcast, shared: Broadcast, with_bytes: bool) -> DataFrame:
+    """The runs of ``docs`` whose anchor may be shared, each with ``piece``, a key of its bytes.
 
-    ``piece`` is a key of a run's bytes.  Of equal runs in a batch one carries the
-    ``bytes``, the anchor and where it is in them (``at``), and the least and greatest id.
+    Either where every run is, or the different pieces of a batch: their ``bytes``, the
+    anchor and where it is in them (``at``), and the least and greatest id that has them.
+    Finding the runs twice costs less than storing them.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    names = ["piece", "doc_id", "text_key", "start", "anchor", "first", "last", "at", "bytes"]
+    names = ["piece", "anchor", "first", "last", "at", "bytes"] if with_bytes else ["piece", "doc_id", "text_key", "start"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows leave in small batches, because shared runs take more room than the text.
@@ -177,20 +176,18 @@ def shared_runs(docs: DataFrame, firsts: Broadcast, table: np.ndarray) -> DataFr
             texts = Texts(batch.column("text"))
             row = texts.rows_of(start)
             doc = batch.column("doc_id").to_numpy()[row]
-            order = np.lexsort((doc, piece))
-            edges = np.flatnonzero(np.append(True, piece[order][1:] != piece[order][:-1])[: len(order)])
-            own, last = order[edges], np.append(edges, len(order))[1:] - 1
-            chosen = np.zeros(len(order), bool)
-            chosen[own] = True
-            greatest = np.zeros(len(order), np.int64)
-            greatest[own] = doc[order[last]]
-            raw = texts.data.tobytes()
-            cuts = [raw[a:b] if c else None for a, b, c in zip(start.tolist(), end.tolist(), chosen.tolist())]
-            columns = [piece.view(np.int64), doc, batch.column("text_key").to_numpy()[row], start - texts.offsets[row]]
-            columns += [pa.array(x, mask=~chosen) for x in ((anchor >> np.uint64(32)).astype(np.int64), doc, greatest, at)]
-            yield pa.RecordBatch.from_arrays([*[pa.array(c) for c in columns], pa.array(cuts, pa.binary())], names)
-
-    return docs.mapInArrow(cut, ", ".join(f"{name} long" for name in names[:-1]) + ", bytes binary")
+            if with_bytes:
+                order = np.lexsort((doc, piece))
+                edges = np.flatnonzero(np.append(True, piece[order][1:] != piece[order][:-1])[: len(order)])
+                own, last = order[edges], order[np.append(edges, len(order))[1:] - 1]
+                raw = texts.data.tobytes()
+                cuts = pa.array([raw[a:b] for a, b in zip(start[own].tolist(), end[own].tolist())], pa.binary())
+                columns = [piece[own].view(np.int64), (anchor[own] >> np.uint64(32)).astype(np.int64), doc[own], doc[last], at[own], cuts]
+            else:
+                columns = [piece.view(np.int64), doc, batch.column("text_key").to_numpy()[row], start - texts.offsets[row]]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+    return docs.mapInArrow(cut, ", ".join(f"{name} {'binary' if name == 'bytes' else 'long'}" for name in names))
 
 
 def _blocks(data: np.ndarray, size: int) -> np.ndarray:
@@ -308,10 +305,8 @@ def _first_owners(data: np.ndarray, lengths: np.ndarray, at: np.ndarray, owners:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def first_documents(runs: DataFrame) -> DataFrame:
-    """For every different ``piece`` of ``runs``: ranges of its strings that a later document has, with the least id that has them (``owner``)."""
-    pieces = runs.where(F.col("bytes").isNotNull()).select("anchor", "piece", "first", "last", "at", "bytes")
-    total = pieces.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+def first_documents(pieces: DataFrame, bins: int) -> DataFrame:
+    """For every different ``piece``: ranges of its strings that a later document has, with the least id that has them (``owner``)."""
     names = ["piece", "offset", "count", "owner"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,10 +322,22 @@ def first_documents(runs: DataFrame) -> DataFrame:
             row, offset, count, least = row[later], offset[later], count[later], least[later]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (piece[own][row], offset, count, least)], names)
 
-    binned = pieces.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(1 + total // BIN_BYTES)))
+    binned = pieces.withColumn("bin", F.pmod(F.xxhash64("anchor"), F.lit(bins)))
     return binned.drop("anchor").repartition("bin").sortWithinPartitions("bin").mapInArrow(merge, ", ".join(f"{name} long" for name in names))
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """Texts as ``size`` and ``packed`` bytes, which halves what a shuffle of them writes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [(text.as_py() or "").encode() for text in batch.column("text")]
+            columns = [pa.array([len(d) for d in data], pa.int64()), pa.array([pa.compress(d, "zstd", asbytes=True) for d in data], pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), *columns], ["doc_id", "text_key", "size", "packed"])
+
+    return docs.select("doc_id", "text_key", "text").mapInArrow(pack, "doc_id long, text_key long, size long, packed binary")
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """What is left of every document without the 50-byte strings that a document with a smaller id has.
 
@@ -341,19 +348,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = _prepared(docs)
     known = texts.where(F.col("doc_id").isNotNull())
-    firsts = docs.sparkSession.sparkContext.broadcast(first_copies(known))
-    runs = saved(shared_runs(known, firsts, shared_anchors(known, firsts)), "shared-passages")
-    found = runs.select("piece", "doc_id", "text_key", "start").join(first_documents(runs), "piece").where("owner < doc_id")
+    total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    context = docs.sparkSession.sparkContext
+    firsts = context.broadcast(first_copies(known))
+    shared = context.broadcast(shared_anchors(known, firsts, total))
+    owners = saved(first_documents(shared_runs(known, firsts, shared, True), 1 + total // BIN_BYTES), "passage-owners")
+    found = shared_runs(known, firsts, shared, False).join(owners, "piece").where("owner < doc_id")
     found = found.select("doc_id", "text_key", (F.col("start") + F.col("offset")).alias("begin"), "count").unionByName(later_copies(known))
     span = F.struct(F.col("begin").alias("start"), (F.col("begin") + F.col("count") + LENGTH - 1).alias("end"))
     spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(span)).alias("found"))
-    joined = texts.join(spans, (F.col("doc_id") == F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select("doc_id", "text", "found")
+    joined = _compressed(texts).join(spans, (F.col("doc_id") == F.col("_id")) & (F.col("text_key") == F.col("_key")), "left").select("doc_id", "size", "packed", "found")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, found in zip(batch.column("text"), batch.column("found").to_pylist()):
-                data, cut = (text.as_py() or "").encode(), []
+            for size, packed, found in zip(batch.column("size").to_pylist(), batch.column("packed"), batch.column("found").to_pylist()):
+                data, cut = pa.decompress(packed.as_py(), size, "zstd", asbytes=True) if size else b"", []
                 for span in found or []:
                     if cut and span["start"] <= cut[-1]["end"]:
                         cut[-1]["end"] = max(cut[-1]["end"], span["end"])
