@@ -93,7 +93,7 @@ def hash_of(text: str) -> int:
 
 
 _NEARBY = "array<struct<entity: string, context: long, term: string, start: long, end: long>>"
-_FOUND = f"doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, nearby {_NEARBY}"
+_FOUND = f"doc_id long, text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, nearby {_NEARBY}"
 
 
 def find_by_form(docs: DataFrame) -> DataFrame:
@@ -114,15 +114,33 @@ def find_by_form(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
+                        part.column("text_hash"),
                         *[pa.array([sum(s[1] == kind for s in own) for own in spans], pa.int64()) for kind in range(4)],
                         pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base]),
                         pa.array(base),
                         pa.array(nearby, nearby_type),
                     ],
-                    ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "nearby"],
+                    ["doc_id", "text_hash", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "nearby"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(find, _FOUND)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(find, _FOUND)
+
+
+def different_texts(docs: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Every different ``text`` of ``docs`` once; ``hashes`` has the ``text_hash`` of every row.
+
+    Only texts that may have copies are shuffled.  A bitmap of fixed size, marked with
+    the hashes that occur more than once, tells them from the others.
+    """
+    place = F.pmod("text_hash", F.lit(1 << 25))
+    repeated = hashes.groupBy("text_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(place.alias("place"))
+    bitmap = repeated.groupBy(F.shiftright("place", 15).alias("part")).agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(32767)).alias("bits"))
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).withColumn("place", place)
+    marked = texts.join(F.broadcast(bitmap), F.shiftright("place", 15) == F.col("part"), "left")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(F.col("place").bitwiseAND(32767), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    copied = F.coalesce(F.call_function("getbit", byte, F.col("place").bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    once = marked.where(~copied).select("text")
+    return once.unionByName(marked.where(copied).groupBy("text_hash").agg(F.first("text").alias("text")).select("text"))
 
 
 def document_counts(docs: DataFrame) -> DataFrame:
@@ -175,19 +193,19 @@ def _term_hashes(terms: DataFrame) -> DataFrame:
     return terms.mapInArrow(add, "term string, term_hash long")
 
 
-def revealing_terms(nearby: DataFrame, counts: DataFrame, n_docs: int, threshold: float = 0.8, min_contexts: int = 2) -> DataFrame:
+def revealing_terms(nearby: DataFrame, counts: DataFrame, n_texts: int, threshold: float = 0.8, min_contexts: int = 2) -> DataFrame:
     """``entity`` and ``term`` of every pair that discloses at least ``threshold`` of the entity.
 
-    ``nearby`` has one row for every word next to an entity.  A pair counts once for
-    every different context, so copies of one text are no evidence; it needs
-    ``min_contexts`` of them.  Disclosure is ln(N * both / (term * entity)) / ln(N / entity),
-    with the numbers of documents that hold both, the term and the entity.
+    ``nearby`` has one row for every word next to an entity.  Disclosure is
+    ln(N * both / (term * entity)) / ln(N / entity), with the numbers of different texts
+    that hold both, the term and the entity: copies of a text change none of them.  A
+    pair also needs ``min_contexts`` different contexts.
     """
-    contexts = nearby.select("entity", "term", "context").distinct()
-    pairs = contexts.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= min_contexts)
-    entities = contexts.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    seen = nearby.select("entity", "term", "text_hash", "context").distinct()
+    pairs = seen.groupBy("entity", "term").agg(F.count_distinct("text_hash").alias("both"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= min_contexts)
+    entities = nearby.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     terms = _term_hashes(pairs.select("term").distinct()).join(counts, "term_hash").select("term", F.col("docs").alias("n_term"))
-    n = F.lit(float(max(n_docs, 1)))
+    n = F.lit(float(max(n_texts, 1)))
     information = F.log(n / F.col("n_entity"))
     mutual = F.log(n * F.col("both") / (F.greatest("n_term", "both") * F.col("n_entity")))
     return pairs.join(entities, "entity").join(terms, "term").where((information > 0) & (mutual >= threshold * information)).select("entity", "term")
@@ -203,8 +221,9 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     equal results.
     """
     found = saved(find_by_form(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    nearby = found.where(F.size("nearby") > 0).select("row", F.explode("nearby").alias("near")).select("row", "near.*")
-    terms = revealing_terms(nearby, document_counts(docs), found.count(), threshold)
+    nearby = found.where(F.size("nearby") > 0).select("row", "text_hash", F.explode("nearby").alias("near")).select("row", "text_hash", "near.*")
+    hashes = found.select("text_hash")
+    terms = revealing_terms(nearby, document_counts(different_texts(docs, hashes)), hashes.distinct().count(), threshold)
     extra = nearby.join(terms, ["entity", "term"]).groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("_terms"))
     order = F.array(*[F.lit(k) for k in KINDS])
     base = F.transform(F.filter(F.split("base", ","), lambda s: s != ""), lambda s: F.struct(
