@@ -78,12 +78,11 @@ def fare_records(
 def drop_header_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Remove schema header lines wherever they sit; other lines stay as stored.
 
-    A header is a line whose text before the first comma, after a leading
-    U+FEFF, is exactly ``medallion`` (case-sensitive and untrimmed).
+    A header is a line whose text before the first comma, without a leading
+    U+FEFF and one trailing CR, is exactly ``medallion`` (case-sensitive and
+    untrimmed): the same lines that :func:`parse_trips` leaves out.
     """
-    line = F.col(line_col)
-    no_bom = F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
-    return lines.where(F.substring_index(no_bom, ",", 1) != F.lit(HEADER_FIRST_FIELD))
+    return lines.where(F.substring_index(clean_line(line_col), ",", 1) != F.lit(HEADER_FIRST_FIELD))
 
 
 def parse_trips(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:

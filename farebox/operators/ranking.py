@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.sources.tables import stored
+
 
 def _check_k(k: int) -> None:
     if k < 1:
@@ -55,3 +57,22 @@ def top_k_per_group(
     window = Window.partitionBy(*group_cols).orderBy(*_order(key, revenue))
     ranked = totals.select(*group_cols, F.row_number().over(window).alias("rank"), key, revenue)
     return ranked.where(F.col("rank") <= k)
+
+
+def with_positions(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with ``position`` (1 for the least row in ``order``) and ``rows``, the number of all rows.
+
+    Rows are dealt into ranges of the order, numbered within their range and moved
+    on by the sizes of the ranges before it, so no task orders all of them.  The
+    ranges are written first, because Spark may draw other ones when it repeats the step.
+    """
+    ranges = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ordered-ranges")
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    every = Window.partitionBy(F.lit(0))  # one row for each range
+    before = sizes.select(
+        "_range",
+        F.coalesce(F.sum("_size").over(every.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_size").over(every).alias("rows"),
+    )
+    position = F.col("_before") + F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(before, "_range").select(*df.columns, position.alias("position"), "rows")

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import approx, cleaning, patterns, quality, ranking, revenue, totals
+from farebox.operators import approx, cleaning, drivers, patterns, quality, ranking, release, revenue, summaries, totals
 from farebox.plans import jobs
 from farebox.session import shared_output_path
-from farebox.sources.tables import read_fare_lines, read_total_lines, read_trip_fares
+from farebox.sources.clustered_trips import read_clustered_trips, write_clustered_trips
+from farebox.sources.tables import read_fare_lines, read_total_lines, read_trip_fares, stored
 from farebox.sources.totals_tsv import read_date_totals_tsv, read_totals_tsv, write_totals_tsv
 
 TOP_K = 5
@@ -122,6 +123,60 @@ def unusual_revenue_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return patterns.unusual_revenue_dates(read_trip_fares(spark, tables_dir))
 
 
+def revenue_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates from which daily revenue stays higher or lower than before."""
+    return patterns.revenue_level_shifts(read_trip_fares(spark, tables_dir))
+
+
+def misread_driver_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver ids one character apart, and the revenue that they may split."""
+    return drivers.misread_driver_ids(read_trip_fares(spark, tables_dir))
+
+
+def shared_vehicle_groups(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Drivers and vehicles linked by regular shared use: the members written as a table, each group's revenue returned."""
+    return drivers.shared_vehicle_groups(read_trip_fares(spark, tables_dir), _out(spark, output_path, "shared_vehicle_groups"))
+
+
+def driver_earnings_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How revenue is spread over all drivers, by tenths."""
+    return drivers.driver_earnings_deciles(read_trip_fares(spark, tables_dir))
+
+
+def distinct_drivers_any_period(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, periods: DataFrame | None = None
+) -> DataFrame:
+    """Estimated distinct drivers of every period, from a sketch per date that is stored first.
+
+    Without ``periods`` there is one for each date with trips: the 28 dates that end with it.
+    """
+    sketches = stored(summaries.driver_sketches(read_trip_fares(spark, tables_dir)), "driver_sketches", output_path)
+    return summaries.distinct_drivers(sketches, summaries.periods_ending_daily(sketches) if periods is None else periods)
+
+
+def fare_quantiles_by_month(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Median and high fares of every month, from the fare counts of each date that are stored first."""
+    counts = stored(summaries.fare_counts(read_trip_fares(spark, tables_dir)), "fare_counts", output_path)
+    return summaries.fare_quantiles_by_month(counts)
+
+
+def clustered_trip_table(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """All typed trips, stored so that one driver's or one week's lie in few files, and read back."""
+    out = _out(spark, output_path, "clustered_trips")
+    write_clustered_trips(read_trip_fares(spark, tables_dir), out)
+    return read_clustered_trips(spark, out)
+
+
+def share_safe_trip_table(spark: SparkSession, tables_dir: str, output_path: str | None = None, secret: bytes | None = None) -> DataFrame:
+    """The counted trips under new vehicle and driver ids, written and read back."""
+    return stored(release.share_safe_trips(read_trip_fares(spark, tables_dir), secret), "share_safe_trips", output_path)
+
+
+def resent_file_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files that repeat trips of an earlier file, and the revenue counted again."""
+    return patterns.resent_file_pairs(read_fare_lines(spark, tables_dir))
+
+
 def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each date's revenue as later files arrived."""
     return patterns.revenue_restatements(read_fare_lines(spark, tables_dir))

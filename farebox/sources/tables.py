@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.schema import FARE_LINES, TOTAL_LINES, TRIP_FARES
+from farebox.session import shared_output_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,3 +34,13 @@ def read_fare_lines(spark: SparkSession, folder: str) -> DataFrame:
 def read_total_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Saved total lines: ``line_id, file_name, line_no, line``."""
     return read_table(spark, folder, TOTAL_LINES)
+
+
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """``df`` written once to ``path``, or to a fresh shared folder, and read back.
+
+    Steps that use it twice read the written rows, also after an executor is lost.
+    """
+    path = path or shared_output_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

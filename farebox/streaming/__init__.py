@@ -7,10 +7,12 @@ from farebox.streaming.fare_stream import (
     read_leaderboard,
     read_quarantine,
     read_trip_table,
+    read_unique_trips,
     snapshot_totals,
     start_revenue_totals,
     start_top_drivers,
     start_trip_table,
+    start_unique_trips,
     start_watermarked_daily_revenue,
 )
 
@@ -21,9 +23,11 @@ __all__ = [
     "read_leaderboard",
     "read_quarantine",
     "read_trip_table",
+    "read_unique_trips",
     "snapshot_totals",
     "start_revenue_totals",
     "start_top_drivers",
     "start_trip_table",
+    "start_unique_trips",
     "start_watermarked_daily_revenue",
 ]

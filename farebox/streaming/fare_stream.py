@@ -153,6 +153,57 @@ def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
+# Trips without repeats ---------------------------------------------------------
+
+_TRIP = ("medallion", "hack_license", "pickup_datetime")
+
+
+def start_unique_trips(
+    spark: SparkSession,
+    landing_path: str,
+    table_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append every trip once, from its first valid line, however late a repeat arrives.
+
+    A trip is a vehicle, driver and pickup time.  The state store holds each trip's
+    first line and the time of the micro-batch that brought it.  Spark logs that time
+    before a micro-batch runs, so a replay has the same one.  A trip is new when its
+    first and latest micro-batch are the same; lines of known trips change nothing.
+
+    A finished attempt at a micro-batch is listed under ``table_path/done``, and
+    :func:`read_unique_trips` reads one listed attempt of each, so a crash neither
+    loses nor repeats a trip.
+    """
+    lines = fare_line_stream(spark, landing_path, max_files_per_trigger)
+    trips = _valid_trips(lines, keep=("arrived_at", "line_id", "file_name"), columns=FARE_COLUMNS)
+    rest = [c for c in FARE_COLUMNS if c not in _TRIP]
+    seen = trips.withColumn("batch_time", F.current_timestamp()).groupBy(*_TRIP).agg(
+        F.min(F.struct("arrived_at", "line_id", "file_name", *rest)).alias("line"),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("last_batch"),
+    )
+    new = seen.where(F.col("first_batch") == F.col("last_batch")).select("line.*", *_TRIP).select("line_id", "file_name", *FARE_COLUMNS)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        attempt = f"run-{uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(f"{table_path}/trips/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
+        done = batch.sparkSession.createDataFrame([(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+        done.coalesce(1).write.mode("append").parquet(f"{table_path}/done")
+
+    return _start(new.writeStream.outputMode("update").foreachBatch(append_new), checkpoint_path, available_now, processing_time)
+
+
+def read_unique_trips(spark: SparkSession, table_path: str) -> DataFrame:
+    """The trips written by :func:`start_unique_trips`: ``line_id``, ``file_name`` and the fare columns."""
+    done = spark.read.parquet(f"{table_path}/done").groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    trips = spark.read.parquet(f"{table_path}/trips")
+    return trips.join(done, [BATCH_COLUMN, ATTEMPT_COLUMN]).select("line_id", "file_name", *FARE_COLUMNS)
+
+
 # Running totals ----------------------------------------------------------------
 
 _KEYS = {"date": "pickup_date", "driver": "hack_license"}

@@ -126,3 +126,11 @@ def test_scan_takes_several_paths_and_patterns(spark, run_dir):
     one = scan_trip_lines(spark, f"{folder}/trips_1.csv").select("file_name").distinct().collect()
     assert by_pattern == by_files == 23
     assert [r.file_name for r in one] == ["trips_1.csv"]
+
+
+def test_a_header_word_before_a_carriage_return_is_a_header(spark):
+    lines = ["medallion\r", "\ufeffmedallion\r", "medallion", "medallion\r\r", "medallion \r", "MEDALLION\r", "\r", ""]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
+    kept = {r.line_id: r.line for r in cleaning.drop_header_rows(df).collect()}
+    assert kept == {k: lines[k] for k in range(3, 8)}
+    assert set(kept) == {r.line_id for r in cleaning.parse_trips(df).collect()}

@@ -7,6 +7,8 @@ import subprocess
 import sys
 import textwrap
 
+from pyspark.sql import functions as F
+
 from farebox import streaming
 from tests.fare_files import line_rows
 
@@ -54,8 +56,6 @@ def test_write_survives_task_loss(spark, run_dir):
 
 
 def test_crashed_micro_batch_is_replayed_once(spark, run_dir):
-    from pyspark.sql import functions as F
-
     rows = [(i, f, n, None, line) for i, f, n, line in line_rows()]
     df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, arrived_at timestamp_ntz, line string")
     landing = os.path.join(run_dir, "landing")
@@ -85,3 +85,23 @@ def test_replayed_totals_batch_adds_nothing(spark, run_dir):
     assert len(attempts) == 2
     got = {r.hack_license: r.revenue for r in streaming.read_current_totals(spark, out, "driver").collect()}
     assert got == DRIVER_TOTALS
+
+
+def test_unique_trips_survive_a_lost_commit_and_a_half_written_attempt(spark, run_dir):
+    landing, table, cp = (os.path.join(run_dir, n) for n in ("landing", "trips", "cp"))
+    schema = "line_id bigint, file_name string, line_no bigint, arrived_at string, line string"
+
+    def deliver(name, lines):
+        # Made-up trips; (id, arrival, vehicle, total).
+        rows = [(i, name, i, at, f"{v},H,V,2013-01-01 10:00:00,CSH,1,0,0,0,0,{total}") for i, at, v, total in lines]
+        spark.createDataFrame(rows, schema).withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz")).repartition(3).write.mode("append").parquet(landing)
+        streaming.start_unique_trips(spark, landing, table, cp).awaitTermination()
+
+    deliver("a", [(3, "2013-02-01", "v1", 30), (2, "2013-02-01", "v1", 20), (9, "2013-01-31", "v1", 90), (4, "2013-02-01", "v2", 40)])
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(cp, "commits", name))
+    # A crash while an attempt was written leaves rows that are not listed as done.
+    spark.read.parquet(glob.glob(f"{table}/trips/batch_id=0/attempt=*")[0]).write.parquet(f"{table}/trips/batch_id=0/attempt=run-0")
+    deliver("b", [(12, "2014-01-01", "v1", 1), (13, "2014-01-01", "v3", 2), (14, "2014-01-01", "v3", 3)])
+    found = sorted((r.line_id, r.medallion, float(r.total_amount)) for r in streaming.read_unique_trips(spark, table).collect())
+    assert found == [(4, "v2", 40.0), (9, "v1", 90.0), (13, "v3", 2.0)]

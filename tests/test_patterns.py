@@ -45,3 +45,42 @@ def test_lone_cr_stays_inside_its_line(spark, run_dir):
     with open(f"{run_dir}/lines.csv", "wb") as file:
         file.write(b"a\rb\r\n\r\nc\n")
     assert sorted(r.value for r in read_lines(spark, run_dir).collect()) == ["", "a\rb", "c"]
+
+
+LINES = "line_id bigint, file_name string, arrived_at timestamp_ntz, line string"
+
+
+def _line(trip, pickup, total):
+    return f"{trip},h,V,{pickup},CSH,1,0,0,0,0,{total}"
+
+
+def _deliveries(spark):
+    """Made-up deliveries: b.csv repeats two trips of a.csv, c.csv one of them; z.csv arrived with a.csv."""
+    at = datetime.fromisoformat
+    first, second, day = "2013-01-01 10:00:00", "2013-01-02 10:00:00", at("2013-02-01 00:00:00")
+    lines = [
+        ("a.csv", day, _line("v1", first, 5)), ("a.csv", day, _line("v1", first, 6)), ("a.csv", day, _line("v2", first, 7)), ("a.csv", day, _line("v3", second, 1)),
+        ("b.csv", at("2013-03-01 00:00:00"), _line("v1", first, 5)), ("b.csv", at("2013-03-01 00:00:00"), _line("v2", first, "7.50")),
+        ("c.csv", at("2013-03-01 09:00:00"), _line("v1", first, -2)), ("c.csv", at("2013-03-01 09:00:00"), _line("v4", second, "abc")),
+        ("z.csv", day, _line("v3", second, 1)),
+    ]
+    return spark.createDataFrame([(n, *row) for n, row in enumerate(lines)], LINES)
+
+
+def test_resent_files_are_paired_by_shared_trips(spark):
+    found = sorted(tuple(r) for r in patterns.resent_file_pairs(_deliveries(spark)).collect())
+    assert found == [("a.csv", "b.csv", 3, 2, 2, 12.5), ("a.csv", "c.csv", 3, 1, 1, -2.0), ("a.csv", "z.csv", 3, 1, 1, 1.0), ("b.csv", "c.csv", 2, 1, 1, -2.0)]
+
+
+def test_restatements_add_up_per_arrival_date(spark):
+    found = sorted(tuple(r) for r in patterns.revenue_restatements(_deliveries(spark)).collect())
+    first, second, february, march = date(2013, 1, 1), date(2013, 1, 2), date(2013, 2, 1), date(2013, 3, 1)
+    assert found == [(first, february, 3, 18.0, 18.0), (first, march, 3, 10.5, 28.5), (second, february, 2, 2.0, 2.0)]
+
+
+def test_repeated_reports_keep_the_last_total(spark):
+    at = datetime.fromisoformat
+    found = sorted(tuple(r) for r in patterns.repeated_trip_reports(_deliveries(spark)).collect())
+    assert found == [
+        ("v1", "h", at("2013-01-01 10:00:00"), 4, 3, 14.0, -2.0), ("v2", "h", at("2013-01-01 10:00:00"), 2, 2, 14.5, 7.5), ("v3", "h", at("2013-01-02 10:00:00"), 2, 2, 2.0, 1.0)
+    ]
