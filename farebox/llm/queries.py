@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.llm.fill_in_middle import fill_in_middle, restored
 from farebox.llm.hash_tree import shard_documents
 from farebox.llm.license_scan import scan_licenses
 from farebox.llm.ngram_join import join_near_duplicates
@@ -16,6 +18,7 @@ from farebox.llm.quality_rules import judge_quality
 from farebox.llm.repeated_passages import remove_repeated_passages
 from farebox.llm.simhash import fingerprint_documents
 from farebox.llm.source_mix import mix_sources
+from farebox.llm.token_counts import count_tokens
 from farebox.sources.tables import read_table
 
 
@@ -72,3 +75,14 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses named in every document."""
     return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under the byte-level vocabulary in the folder named by ``TOKENIZER_DIR``."""
+    return count_tokens(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def infilling_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, as digests of the output and of the text rebuilt from it."""
+    made = fill_in_middle(read_table(spark, folder, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(), 256).alias("restored_sha256"))
