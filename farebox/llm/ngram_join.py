@@ -4,7 +4,8 @@ Candidates come from a chosen-path join.  Texts are sketched by the smallest
 hashes of their n-grams.  Every run splits the texts by tokens sampled from the
 sketch: those that share the token stay together, and a bucket is split on until
 it is small enough to compare all its sketches.  How many runs are needed follows
-from the chance that a pair of the least similarity survives one.
+from the chance that a pair of the least similarity survives one; sets in buckets that
+have to be split further, such as those made from one template, get more runs.
 
 Candidates form groups.  Within a group all texts are compared by their whole
 n-gram sets, in blocks, so the links are exact; only their number and one path
@@ -18,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components
-from farebox.llm.text_batches import Texts, groups, mix, ngrams, saved, slices
+from farebox.llm.text_batches import Texts, groups, join_by_text, mix, ngrams, saved, slices
 
 NGRAM = 5
 SIMILARITY = 0.8
@@ -71,7 +72,7 @@ def _set_keys(hashes: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray
 
 
 def sketch_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_grams``, ``set_key`` and ``sketch`` (one byte for each of 64 smallest hashes) of every row."""
+    """``doc_id``, ``text_hash``, ``n_grams``, ``set_key`` and ``sketch`` (one byte for each of 64 smallest hashes) of every row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,17 +86,23 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                     for t, factor in enumerate(_FACTORS):
                         tokens[full, t] = mix(np.minimum.reduceat(hashes * factor, begin)) & np.uint64(255)
                 sketches = pa.array([row.tobytes() for row in tokens], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(size), pa.array(key), sketches], ["doc_id", "n_grams", "set_key", "sketch"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(size), pa.array(key), sketches], ["doc_id", "text_hash", "n_grams", "set_key", "sketch"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sketch, "doc_id long, n_grams long, set_key long, sketch binary")
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return columns.mapInArrow(sketch, "doc_id long, text_hash long, n_grams long, set_key long, sketch binary")
+
+
+def _row_order() -> Column:
+    """Orders rows by id, those without one last; tells rows with equal ids apart by their texts."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
 
 
 def _tokens(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, TOKENS)
 
 
-def _split(rows: DataFrame, levels: int, runs: int = 0) -> DataFrame:
-    """``path``, ``set_key``, ``sketch``: rows in the buckets ``levels`` further down; ``runs`` starts as many new paths."""
+def _split(rows: DataFrame, levels: int, runs: range | None = None) -> DataFrame:
+    """``path``, ``set_key``, ``sketch``: rows in the buckets ``levels`` further down; ``runs`` numbers new paths to start."""
     two = 1 / SIMILARITY - 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +112,7 @@ def _split(rows: DataFrame, levels: int, runs: int = 0) -> DataFrame:
                 continue
             tokens = _tokens(batch.column("sketch"))
             if runs:
-                path, row = np.repeat(mix(np.arange(1, runs + 1, dtype=np.uint64)), n), np.tile(np.arange(n), runs)
+                path, row = np.repeat(mix(np.array(runs, np.uint64)), n), np.tile(np.arange(n), len(runs))
             else:
                 path, row = batch.column("path").to_numpy().view(np.uint64), np.arange(n)
             for _ in range(levels):
@@ -162,8 +169,9 @@ def _compare_sketches(buckets: DataFrame) -> DataFrame:
 
 def candidate_links(sets: DataFrame, recall: float = 0.9999) -> DataFrame:
     """Links ``a``, ``b`` between sets that may be similar, by chosen-path runs over ``sets`` (``set_key``, ``sketch``)."""
-    frame = _split(sets.select("set_key", "sketch"), FIRST_DEPTH, runs_needed(SIMILARITY, recall))
-    links, depth = None, FIRST_DEPTH
+    first_runs, all_runs = (runs_needed(SIMILARITY, recall, depth) for depth in (FIRST_DEPTH, LAST_DEPTH))
+    frame = _split(sets.select("set_key", "sketch"), FIRST_DEPTH, range(1, first_runs + 1))
+    links, depth, restarted = None, FIRST_DEPTH, False
     while True:
         shared = frame.groupBy("path").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
         buckets = saved(frame.join(shared, "path"), "path-buckets")
@@ -176,7 +184,12 @@ def candidate_links(sets: DataFrame, recall: float = 0.9999) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         if depth >= LAST_DEPTH or large.isEmpty():
             return links
-        frame, depth = _split(large.select("path", "set_key", "sketch"), 1), depth + 1
+        if not restarted:
+            # A pair may part on the longer way down, so these sets get as many runs as the last depth needs.
+            more = _split(large.select("set_key", "sketch").dropDuplicates(["set_key"]), FIRST_DEPTH + 1, range(first_runs + 1, all_runs + 1))
+            frame, depth, restarted = _split(large.select("path", "set_key", "sketch"), 1).unionByName(more), depth + 1, True
+        else:
+            frame, depth = _split(large.select("path", "set_key", "sketch"), 1), depth + 1
 
 
 def _compare_sets(blocks: DataFrame) -> DataFrame:
@@ -216,9 +229,10 @@ def _compare_sets(blocks: DataFrame) -> DataFrame:
 def join_near_duplicates(docs: DataFrame, recall: float = 0.9999) -> DataFrame:
     """Class and number of links of every row of ``docs``.
 
-    Columns: ``doc_id``, ``class_id`` (the smallest id of all texts that links
+    Columns: ``doc_id``, ``text_hash``, ``class_id`` (the smallest id of all texts that links
     connect), ``n_links`` (different n-gram sets with a similarity of at least 0.8 to
-    this one) and ``n_copies`` (rows with the same n-gram set, this one included).
+    this one), ``n_copies`` (rows with the same n-gram set, this one included) and
+    ``keeper``, true for the row that stands for its class (and for its exact repeats).
 
     Texts of fewer than five words are one n-gram.  Texts without words, null ones
     too, are copies of one another.  Rows without an id belong to their text's class
@@ -226,33 +240,35 @@ def join_near_duplicates(docs: DataFrame, recall: float = 0.9999) -> DataFrame:
     """
     rows = saved(sketch_documents(docs), "sketches")
     sets = saved(
-        rows.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.max("n_grams").alias("n_grams"), F.max("sketch").alias("sketch")),
+        rows.groupBy("set_key").agg(F.min(_row_order()).alias("first"), F.count(F.lit(1)).alias("n_copies"), F.max("n_grams").alias("n_grams"), F.max("sketch").alias("sketch")),
         "ngram-sets",
     )
     grouped = components(candidate_links(sets.where("n_grams > 0"), recall))
     member = saved(grouped.unionByName(grouped.select(F.col("root").alias("node"), "root").distinct()), "candidate-groups")
 
     # Large groups are cut into blocks, and every two blocks meet in one unit.
-    known = member.join(sets, member["node"] == sets["set_key"]).select("root", "set_key", "first_id", "n_grams")
+    known = member.join(sets, member["node"] == sets["set_key"]).select("root", "set_key", "first", "n_grams")
     totals = known.groupBy("root").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum("n_grams") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     units = known.join(totals, "root").withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     units = units.select(
-        F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("unit"), (F.col("own") > F.col("other")).cast("int").alias("side"), "set_key", "first_id"
+        F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("unit"), (F.col("own") > F.col("other")).cast("int").alias("side"), "set_key", "first"
     )
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(units.select("first_id").distinct(), "first_id")
-    texts = texts.groupBy("first_id").agg(F.max("text").alias("text"))
-    compared = saved(_compare_sets(units.join(texts, "first_id").select("unit", "side", "set_key", "text")), "set-links")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text").select(_row_order().alias("first"), "text")
+    texts = texts.join(units.select("first").distinct(), "first").groupBy("first").agg(F.max("text").alias("text"))
+    compared = saved(_compare_sets(units.join(texts, "first").select("unit", "side", "set_key", "text")), "set-links")
 
     classes = components(compared.select("a", "b"))
     counts = compared.groupBy(F.col("a").alias("set_key")).agg(F.sum("links").alias("n_links"))
-    rooted = sets.select("set_key", "first_id", "n_copies").join(classes, F.col("node") == F.col("set_key"), "left").withColumn("root", F.coalesce("root", "set_key"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    info = rooted.join(named, "root").join(counts, "set_key", "left").select("set_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return rows.join(info, "set_key").select("doc_id", "class_id", "n_links", "n_copies")
+    rooted = sets.select("set_key", "first", "n_copies").join(classes, F.col("node") == F.col("set_key"), "left").withColumn("root", F.coalesce("root", "set_key"))
+    named = rooted.groupBy("root").agg(F.min("first").alias("class_first"))
+    info = rooted.join(named, "root").join(counts, "set_key", "left").select("set_key", "class_first", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    return rows.join(info, "set_key").select(
+        "doc_id", "text_hash", F.col("class_first.doc_id").alias("class_id"), "n_links", "n_copies", (_row_order() == F.col("class_first")).alias("keeper")
+    )
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id names its class; of rows with equal ids one stays."""
-    kept = join_near_duplicates(docs).where(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs`` for each class: the one with the smallest id, or any if none has an id."""
+    kept = join_near_duplicates(docs).where("keeper").select("doc_id", "text_hash")
+    return join_by_text(docs, kept, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -5,7 +5,7 @@ form.  Each value found is a protected entity.  Removing it is not enough when a
 term next to it, such as a name, occurs hardly anywhere else: pointwise mutual
 information over the whole corpus measures how much of the entity a term
 reveals, as a share of the entity's own information.  Terms over the disclosure
-threshold are removed along with the value.
+threshold are removed along with the value, wherever they stand in its texts.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.text_batches import Texts, saved, slices
+from farebox.llm.text_batches import Texts, join_by_text, own_prefix, saved, slices
 
 KINDS = ("email", "ip", "card", "phone", "term")
 CONTEXT_WORDS = 6
@@ -29,7 +29,9 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
+# Letters are ASCII ones and everything from U+00C0 on but the two blocks of punctuation, so that they can be told by their bytes.
+_WORD = re.compile("[A-Za-z\u00c0-\u1fff\u2080-\u2fff\u3040-\U0010ffff]{3,}")
+_SENTENCE_ENDS = ".!?:\n"
 _SIGNS = np.isin(np.arange(256), np.frombuffer(b"@0123456789", np.uint8))
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -56,7 +58,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def personal_spans(text: str) -> list[Span]:
     """Spans of the four kinds, leftmost and not overlapping within a kind, in order of start and kind."""
     spans = [(s, 0, e) for s, e in _emails(text)]
-    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.group().split("."))]
+    spans += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m.group().split("."))]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m.group()) if m.end() - m.start() < 64 else ""
         if 12 <= len(digits) <= 19 and _luhn(digits):
@@ -71,45 +73,66 @@ def _joined(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for s, k, e in spans)
 
 
-def _nearby(text: str, spans: list[Span]) -> list[dict]:
-    """The words around every entity, outside all spans."""
-    found = []
+def _term(word: str) -> str:
+    """A word with A to Z made small, as it is counted over the corpus."""
+    return word.encode().lower().decode()
+
+
+def _is_name(text: str, start: int) -> bool:
+    """Whether a word is capitalised within a sentence."""
+    before = text[max(0, start - 40) : start].rstrip(" \t\"'(")
+    return text[start].isupper() and bool(before) and before[-1] not in _SENTENCE_ENDS
+
+
+def _nearby(text: str, spans: list[Span]) -> tuple[list[dict], list[dict]]:
+    """The words around every entity, outside all spans, and every place where they stand in the text."""
+    found, covered = [], [(s, e) for s, _, e in spans]
     for start, kind, end in spans:
         value = f"{KINDS[kind]} {text[start:end].lower()}"
         low, high = max(0, start - 40 * CONTEXT_WORDS), end + 40 * CONTEXT_WORDS
         before = [m for m in _WORD.finditer(text, low, start)][-CONTEXT_WORDS:]
         after = [m for m in _WORD.finditer(text, end, high)][:CONTEXT_WORDS]
-        context = hash_of(" ".join(m.group().lower() for m in before + after))
-        found += [
-            {"entity": value, "context": context, "term": m.group().lower(), "start": m.start(), "end": m.end()}
-            for m in before + after
-            if not any(s < m.end() and m.start() < e for s, _, e in spans)
-        ]
-    return found
+        context = hash_of(" ".join(_term(m.group()) for m in before + after))
+        found += [{"entity": value, "context": context, "term": _term(m.group()), "name": _is_name(text, m.start())} for m in before + after]
+    terms = {f["term"] for f in found}
+    places, at = [], 0
+    for m in _WORD.finditer(text) if terms else ():
+        while at < len(covered) and covered[at][1] <= m.start():
+            at += 1
+        inside = any(s < m.end() and m.start() < e for s, e in covered[at : at + 4])
+        if not inside and _term(m.group()) in terms:
+            places.append({"term": _term(m.group()), "start": m.start(), "end": m.end()})
+    outside = {p["term"] for p in places}
+    return [f for f in found if f["term"] in outside], places
 
 
 def hash_of(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-_NEARBY = "array<struct<entity: string, context: long, term: string, start: long, end: long>>"
-_FOUND = f"doc_id long, text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, nearby {_NEARBY}"
+_NEARBY = "array<struct<entity: string, context: long, term: string, name: boolean>>"
+_PLACES = "array<struct<term: string, start: long, end: long>>"
+_FOUND = f"doc_id long, text_hash long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, base string, nearby {_NEARBY}, places {_PLACES}"
 
 
 def find_by_form(docs: DataFrame) -> DataFrame:
     """Counts, spans and neighbouring words of the values found by their form, one row for every row of ``docs``."""
-    nearby_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    nearby_type = pa.list_(pa.struct([("entity", pa.string()), ("context", pa.int64()), ("term", pa.string()), ("name", pa.bool_())]))
+    places_type = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 column = part.column("text")
-                signs = Texts(column).per_row(_SIGNS[Texts(column).data])
-                spans, nearby = [], []
+                texts = Texts(column)
+                signs = texts.per_row(_SIGNS[texts.data])
+                spans, nearby, places = [], [], []
                 for k in range(part.num_rows):
                     text = column[k].as_py() if signs[k] else ""
                     spans.append(personal_spans(text))
-                    nearby.append(_nearby(text, spans[-1]) if spans[-1] else [])
+                    around, where = _nearby(text, spans[-1]) if spans[-1] else ([], [])
+                    nearby.append(around)
+                    places.append(where)
                 base = [_joined(s) for s in spans]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -119,8 +142,9 @@ def find_by_form(docs: DataFrame) -> DataFrame:
                         pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base]),
                         pa.array(base),
                         pa.array(nearby, nearby_type),
+                        pa.array(places, places_type),
                     ],
-                    ["doc_id", "text_hash", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "nearby"],
+                    ["doc_id", "text_hash", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "base", "nearby", "places"],
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(find, _FOUND)
@@ -152,6 +176,17 @@ def document_counts(docs: DataFrame) -> DataFrame:
     most = 1_000_000
     letters = np.zeros(256, bool)
     letters[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+    def in_word(data: np.ndarray) -> np.ndarray:
+        """Bytes of letters, without the punctuation between U+0080 and U+00BF, U+2000 and U+207F, U+3000 and U+303F."""
+        found, after = letters[data], np.append(data[1:], np.uint8(0))
+        for first, seconds, size in ((0xC2, range(0x80, 0xC0), 2), (0xE2, (0x80, 0x81), 3), (0xE3, (0x80,), 3)):
+            at = np.flatnonzero(data == first)
+            at = at[np.isin(after[at], list(seconds))]
+            for k in range(size):
+                found[at + k] = False
+        return found
+
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
 
@@ -164,7 +199,7 @@ def document_counts(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 texts = Texts(part.column("text"))
                 texts.data = lower[texts.data]
-                starts, ends = texts.runs(letters[texts.data])
+                starts, ends = texts.runs(in_word(texts.data))
                 long = ends - starts >= 3
                 starts, ends = starts[long], ends[long]
                 words, rows = texts.hashes(starts, ends), texts.rows_of(starts)
@@ -199,10 +234,11 @@ def revealing_terms(nearby: DataFrame, counts: DataFrame, n_texts: int, threshol
     ``nearby`` has one row for every word next to an entity.  Disclosure is
     ln(N * both / (term * entity)) / ln(N / entity), with the numbers of different texts
     that hold both, the term and the entity: copies of a text change none of them.  A
-    pair also needs ``min_contexts`` different contexts.
+    pair also needs ``min_contexts`` different contexts, or a word that is written as a name.
     """
-    seen = nearby.select("entity", "term", "text_hash", "context").distinct()
-    pairs = seen.groupBy("entity", "term").agg(F.count_distinct("text_hash").alias("both"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= min_contexts)
+    seen = nearby.groupBy("entity", "term", "text_hash", "context").agg(F.max("name").alias("name"))
+    pairs = seen.groupBy("entity", "term").agg(F.count_distinct("text_hash").alias("both"), F.count_distinct("context").alias("contexts"), F.max("name").alias("name"))
+    pairs = pairs.where((F.col("contexts") >= min_contexts) | F.col("name"))
     entities = nearby.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     terms = _term_hashes(pairs.select("term").distinct()).join(counts, "term_hash").select("term", F.col("docs").alias("n_term"))
     n = F.lit(float(max(n_texts, 1)))
@@ -215,23 +251,25 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Personal data of every row of ``docs``.
 
     Columns: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256``
-    (of the spans found by form) and ``spans``: all spans as ``kind:start:end`` in code
-    points, by start and kind, comma-joined, with kind ``term`` for words that disclose
-    an entity they stand next to.  Null and empty texts have none; repeated rows get
-    equal results.
+    (of the spans found by form), ``spans``: all spans as ``kind:start:end`` in code
+    points, by start and kind, comma-joined, and ``text_hash``.  The kind ``term`` marks
+    words that disclose an entity they stand next to, everywhere in a text that holds
+    both.  Null and empty texts have none; repeated rows get equal results.
     """
     found = saved(find_by_form(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
-    nearby = found.where(F.size("nearby") > 0).select("row", "text_hash", F.explode("nearby").alias("near")).select("row", "text_hash", "near.*")
+    nearby = found.where(F.size("nearby") > 0).select("row", "text_hash", F.inline("nearby"))
     hashes = found.select("text_hash")
     terms = revealing_terms(nearby, document_counts(different_texts(docs, hashes)), hashes.distinct().count(), threshold)
-    extra = nearby.join(terms, ["entity", "term"]).groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("_terms"))
+    revealed = nearby.join(terms, ["entity", "term"]).select("row", "term").distinct()
+    places = found.where(F.size("nearby") > 0).select("row", F.inline("places"))
+    extra = places.join(revealed, ["row", "term"]).groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("_terms"))
     order = F.array(*[F.lit(k) for k in KINDS])
     base = F.transform(F.filter(F.split("base", ","), lambda s: s != ""), lambda s: F.struct(
         F.split(s, ":")[1].cast("long").alias("start"), (F.array_position(order, F.split(s, ":")[0]) - 1).cast("int").alias("kind"), F.split(s, ":")[2].cast("long").alias("end")))
     added = F.transform(F.coalesce("_terms", F.array().cast("array<struct<start: long, end: long>>")), lambda t: F.struct(t["start"].alias("start"), F.lit(4).alias("kind"), t["end"].alias("end")))
     spans = F.transform(F.array_sort(F.concat(base, added)), lambda s: F.concat_ws(":", F.get(order, s["kind"]), s["start"].cast("string"), s["end"].cast("string")))
     return found.join(extra, F.col("row") == F.col("_row"), "left").select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", F.when(F.col("_terms").isNull(), F.col("base")).otherwise(F.array_join(spans, ",")).alias("spans")
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", F.when(F.col("_terms").isNull(), F.col("base")).otherwise(F.array_join(spans, ",")).alias("spans"), "text_hash"
     )
 
 
@@ -248,16 +286,19 @@ def redact(text: str | None, spans: str | None) -> str | None:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data in ``text`` generalised, and ``n_chars``, where there is one, set anew."""
-    spans = find_personal_data(docs).where("spans != ''").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    one = spans.groupBy("_id").agg(F.max("_spans").alias("_spans"))
+    """``docs`` with personal data in ``text`` generalised, and ``n_chars``, where there is one, set anew.
+
+    Every row gets the spans of its own text, also where ids are null or repeated.
+    """
+    found = find_personal_data(docs).where("spans != ''").groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans"))
+    name = f"{own_prefix(docs)}found"
 
-    @F.udf("string")
-    def cleaned(text: str | None, known: str | None) -> str | None:
-        return redact(text, known)
+    @F.arrow_udf("string")
+    def cleaned(text: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([redact(t, s) for t, s in zip(text.to_pylist(), spans.to_pylist())], pa.string())
 
-    joined = docs.join(one, docs["doc_id"] == F.col("_id"), "left")
-    result = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cleaned("text", "_spans")))
+    spans = F.col(name)["spans"]
+    result = join_by_text(docs, found, "left", name).withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(cleaned("text", spans)))
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return result.select(docs.columns)

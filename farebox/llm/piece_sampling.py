@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from farebox.llm.text_batches import mix, slices
 
 BLANK = "▁"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _SPACE = 0x20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 19

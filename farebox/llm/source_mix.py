@@ -13,11 +13,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from farebox.llm.text_batches import Texts, saved, slices
+from farebox.llm.text_batches import Texts, own_prefix, saved, slices
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
@@ -55,8 +55,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 words = np.bincount(texts.rows_of(texts.words()[0]), minlength=len(texts))
                 yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(words)], ["doc_id", "source", "key", "size"])
 
-    key = F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id"), 64 - STEP_BITS * STEPS)
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", key.alias("key"), "text")
+    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", _key().alias("key"), "text")
     return columns.mapInArrow(count, "doc_id long, source string, key long, size long")
 
 
@@ -94,22 +93,33 @@ def hash_thresholds(sized: DataFrame, budgets: dict[str | None, float]) -> dict[
     return limits
 
 
+def _key() -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col("doc_id").cast("long")), 64 - STEP_BITS * STEPS)
+
+
+def mix_plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """A row for every source of ``sized``: its size and target, how often all its documents are taken, and the hash below which they are taken once more.
+
+    The number of sources is that of a mixing plan, so their totals are kept on Spark's driver.
+    """
+    totals = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    targets = mix_targets(totals, weights, max_repeats)
+    whole = {s: int(targets[s] // totals[s]) if totals[s] else 0 for s in totals}
+    limits = hash_thresholds(sized, {s: targets[s] - whole[s] * totals[s] for s in totals if whole[s] < max_repeats})
+    rows = [(s, totals[s], float(targets[s]), whole[s], limits.get(s, 0)) for s in totals]
+    return sized.sparkSession.createDataFrame(rows, "plan_source string, source_size long, target double, whole long, below long")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How many words of every document the mix takes.
 
     Columns: ``doc_id``, ``size``, ``source_size``, ``target`` (words wanted from the
     source) and ``taken`` (0 to ``max_repeats`` times the size).  A null text has no
     words, a null source is a source of its own, rows with equal ids are taken
-    together.  The number of sources is that of a mixing plan, so their totals are
-    kept on Spark's driver.
+    together.
     """
     sized = saved(count_words(docs), "mix-sizes")
-    totals = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    targets = mix_targets(totals, weights, max_repeats)
-    whole = {s: int(targets[s] // totals[s]) if totals[s] else 0 for s in totals}
-    limits = hash_thresholds(sized, {s: targets[s] - whole[s] * totals[s] for s in totals if whole[s] < max_repeats})
-    rows = [(s, totals[s], float(targets[s]), whole[s], limits.get(s, 0)) for s in totals]
-    plan = docs.sparkSession.createDataFrame(rows, "plan_source string, source_size long, target double, whole long, below long")
+    plan = mix_plan(sized, weights, max_repeats)
     repeats = F.col("whole") + (F.col("key") < F.col("below")).cast("long")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("plan_source"))).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * repeats).alias("taken")
@@ -117,7 +127,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them; documents without words stay out."""
-    copies = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_mixed"), (F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-    joined = docs.join(copies.distinct(), docs["doc_id"] == F.col("_mixed"))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_mixed", "_copies", "_copy")
+    """The rows of ``docs`` as often as the mix takes them; documents without words stay out.
+
+    A row's source and the hash of its id decide, so texts are not shuffled.
+    """
+    name = f"{own_prefix(docs)}plan"
+    plan = mix_plan(saved(count_words(docs), "mix-sizes")).select(F.struct("*").alias(name))
+    joined = docs.join(F.broadcast(plan), docs["source"].eqNullSafe(plan[name]["plan_source"])).where(docs["text"].rlike(r"[^\x20\x09-\x0D]"))
+    copies = F.col(name)["whole"] + (_key() < F.col(name)["below"]).cast("long")
+    # A sequence from 1 to 0 would count down.
+    copy = F.explode(F.slice(F.sequence(F.lit(1), F.lit(MAX_REPEATS)), 1, copies.cast("int")))
+    return joined.withColumn(f"{name}_copy", copy).select(docs.columns)

@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farebox.session import shared_output_path
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # An odd base has an inverse modulo 2**64, which takes a substring's hash out of prefix sums.
 _BASE = 0x5851F42D4C957F2D
@@ -38,6 +39,24 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def own_prefix(df: DataFrame) -> str:
+    """Underscores that no column of ``df`` begins with, for columns that a step adds."""
+    return "_" * (1 + max((len(c) - len(c.lstrip("_")) for c in df.columns), default=0))
+
+
+def join_by_text(docs: DataFrame, found: DataFrame, how: str, name: str = "found") -> DataFrame:
+    """``docs`` joined with what was ``found`` for each row's own text.
+
+    ``found`` has a row for every ``doc_id`` and ``text_hash`` and comes back as one
+    struct named ``name``; null ids match each other.
+    """
+    row = f"{name}_row"
+    other = found.select(F.struct("doc_id", "text_hash").alias(row), F.struct("*").alias(name))
+    same = docs["doc_id"].eqNullSafe(other[row]["doc_id"]) & (F.xxhash64(docs["text"]) == other[row]["text_hash"])
+    joined = docs.join(other, same, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(row)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit of 64-bit integers over the whole word."""
     x = x ^ (x >> np.uint64(32))
@@ -127,19 +146,22 @@ class Texts:
         return mix(value + (ends - starts).astype(np.uint64) * _MULTIPLIER)
 
 
-_POWERS: dict[int, np.ndarray] = {}
+_BLOCK = 1 << 12
+
+
+def _run_of_powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
+
+
+_FIRST_POWERS = {base: _run_of_powers(base, _BLOCK) for base in (_BASE, _BASE_INVERSE)}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1 modulo 2**64."""
-    known = _POWERS.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES + SLICE_BYTES // 2), base, dtype=np.uint64)
-        steps[0] = 1
-        known = np.cumprod(steps, dtype=np.uint64)
-        if n <= 4 * SLICE_BYTES:  # one very long text does not stay in memory
-            _POWERS[base] = known
-    return known
+    """``base`` to the powers 0 to n - 1 modulo 2**64; only the first ones stay in memory between calls."""
+    blocks = _run_of_powers(pow(base, _BLOCK, 1 << 64), -(-n // _BLOCK))
+    return np.multiply.outer(blocks, _FIRST_POWERS[base]).reshape(-1)[:n]
 
 
 def ngrams(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
