@@ -2,9 +2,10 @@
 
 A suffix array of the whole corpus would show every repeated string, but no task
 can hold one.  Instead, each 50-byte string is anchored at its least-hashed 33-byte
-piece, so that equal strings share an anchor wherever they stand.  Strings whose
-anchor occurs in one document only are unique.  The others are gathered by anchor
-into bins, with the anchor written as 8 bytes: 25 bytes then tell what 50 did.
+piece, so that equal strings share an anchor wherever they stand.  A string also holds
+the nine bytes before its anchor or the nine after it.  Strings whose anchor has these
+42 bytes in one document only are unique.  The others are gathered by anchor into bins,
+with the anchor written as 8 bytes: 25 bytes then tell what 50 did.
 
 Shards of such strings are sorted on their own into Burrows-Wheeler transforms, and
 the transforms are merged: starting from the shards one after the other, the
@@ -28,6 +29,8 @@ from farebox.llm.text_batches import Texts, groups, mix, saved, slices
 
 LENGTH = 50
 GRAM = 33
+# Every string that holds an anchor also holds this many bytes before it, or as many after it.
+SIDE = (LENGTH - GRAM + 1) // 2
 # Characters by which a round of merging refines the interleave; divides the lengths that are merged.
 CONTEXT = 5
 # A 50-byte string whose anchor is written as the 8 bytes of its hash.
@@ -76,6 +79,21 @@ def anchored_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return anchor[at], start, end - start, at
 
 
+def sided_anchors(texts: Texts, anchor: np.ndarray, start: np.ndarray, count: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Every run's first start whose strings lack the bytes before the anchor, and hashes of the anchors with a side.
+
+    The first of the two pairs has the runs with strings that hold the bytes before their
+    anchor, and a hash of these bytes and the anchor; the second is for the bytes after it.
+    """
+    middle = np.clip(at - SIDE + 1, start, start + count)
+    eight = _eight_bytes(np.append(texts.data, np.zeros(8, np.uint8)))
+    found = []
+    for run, shift, salt in ((np.flatnonzero(middle > start), -SIDE, 1), (np.flatnonzero(start + count > middle), GRAM, 2)):
+        side = at[run] + shift
+        found.append((run, mix((eight[side] * _MULTIPLIER + texts.data[side + SIDE - 1]) * _MULTIPLIER + anchor[run] + np.uint64(salt))))
+    return middle, found
+
+
 def _prepared(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
     return keyed.withColumn("row_key", F.xxhash64("doc_id", "text_key"))
@@ -135,7 +153,7 @@ def _twice_at_most(values: np.ndarray) -> np.ndarray:
 
 
 def shared_anchors(docs: DataFrame, firsts: Broadcast, total: int) -> tuple[np.ndarray, int]:
-    """A map, with two bits each, of the anchors that two or more documents have, and the bits that number its buckets.
+    """A map, with two bits each, of the anchors with a side that two or more documents have, and the bits that number its buckets.
 
     Anchors travel packed by bucket, a range of the bit map, as the next 28 bits of
     their hash, and each at most twice from a batch; so a frequent anchor stays small.
@@ -150,10 +168,11 @@ def shared_anchors(docs: DataFrame, firsts: Broadcast, total: int) -> tuple[np.n
             found = [np.zeros(0, np.uint64)]
             for part in slices(_kept(batch, firsts.value), "text", 1 << 19):
                 texts = Texts(part.column("text"))
-                anchor, start, *_ = anchored_runs(texts)
+                runs = anchored_runs(texts)
+                run, anchor = (np.concatenate(x) for x in zip(*sided_anchors(texts, *runs)[1]))
                 # An anchor counts once for a document: runs that repeat it there are left out.
-                row = texts.rows_of(start)
-                order = np.lexsort((row, anchor)) if len(anchor) else start
+                row = texts.rows_of(runs[1][run])
+                order = np.lexsort((row, anchor))
                 anchor, row = anchor[order], row[order]
                 found.append(anchor[np.append(True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))[: len(anchor)]])
             own = _twice_at_most(np.concatenate(found))
@@ -182,8 +201,20 @@ def shared_anchors(docs: DataFrame, firsts: Broadcast, total: int) -> tuple[np.n
     return table.reshape(-1), bucket_bits
 
 
+def _shared(anchor: np.ndarray, table: np.ndarray, bucket_bits: int) -> np.ndarray:
+    """Which anchors the map of :func:`shared_anchors` may have."""
+    one, two = (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 for bit in _bits(*_parts(anchor, bucket_bits), bucket_bits))
+    return (one & two).astype(bool)
+
+
+def _held(size: int, positions: np.ndarray) -> np.ndarray:
+    flags = np.zeros(size, bool)
+    flags[positions] = True
+    return flags
+
+
 def shared_runs(docs: DataFrame, firsts: Broadcast, shared: Broadcast, wanted: Broadcast | None = None) -> DataFrame:
-    """The runs of ``docs`` whose anchor may be shared, each with ``piece``, a key of its bytes.
+    """The runs of ``docs`` whose anchor and a side of it may be shared, each with ``piece``, a key of its bytes.
 
     Without ``wanted``, the different pieces of a batch: their ``bytes`` with a short
     anchor, the ``anchor``, and the least and greatest id that has them.  With a bit map
@@ -199,11 +230,11 @@ def shared_runs(docs: DataFrame, firsts: Broadcast, shared: Broadcast, wanted: B
             for part in slices(batch, "text", 1 << 19):
                 texts = Texts(part.column("text"))
                 anchor, start, count, at = anchored_runs(texts)
-                table, bucket_bits = shared.value
-                one, two = (table[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1 for bit in _bits(*_parts(anchor, bucket_bits), bucket_bits))
-                known = np.flatnonzero(one & two)
-                anchor, start, at = anchor[known], start[known], at[known]
-                end = start + count[known] + LENGTH - 1
+                middle, sides = sided_anchors(texts, anchor, start, count, at)
+                before_anchor, after_anchor = (_held(len(anchor), run[_shared(key, *shared.value)]) for run, key in sides)
+                start, end = np.where(before_anchor, start, middle), np.where(after_anchor, start + count, middle) + LENGTH - 1
+                known = np.flatnonzero(before_anchor | after_anchor)
+                anchor, start, end, at = anchor[known], start[known], end[known], at[known]
                 parts.append((anchor, texts.hashes(start, end), start + before, end + before, at + before))
                 before += len(texts.data)
             anchor, piece, start, end, at = (np.concatenate(x) for x in zip(*parts))
