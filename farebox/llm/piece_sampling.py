@@ -39,17 +39,17 @@ class PieceModel:
     def __init__(self, model: bytes, temperature: float = 1.0):
         sp = spm.SentencePieceProcessor(model_proto=model)
         size = sp.get_piece_size()
-        self.byte_values = {i: int(sp.id_to_piece(i)[3:-1], 16) for i in range(size) if sp.is_byte(i)}
+        byte_values = {i: int(sp.id_to_piece(i)[3:-1], 16) for i in range(size) if sp.is_byte(i)}
         self.byte_ids = np.zeros(256, np.int64)
-        self.byte_ids[list(self.byte_values.values())] = list(self.byte_values)
+        self.byte_ids[list(byte_values.values())] = list(byte_values)
         other = [i for i in range(size) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
-        self.texts = {i: sp.id_to_piece(i).replace(BLANK, " ") for i in other}
+        texts = {i: sp.id_to_piece(i).replace(BLANK, " ") for i in other}
         ranks = np.log(np.arange(size) + 10.0) / temperature
         self.scores = -ranks - np.log(np.exp(-ranks).sum())
-        self.byte_score = float(np.mean([self.scores[i] for i in self.byte_values]))
+        self.byte_score = float(np.mean([self.scores[i] for i in byte_values]))
 
         known: dict[int, int] = {}
-        for i, text in self.texts.items():
+        for i, text in texts.items():
             value = np.zeros(1, np.uint64)
             for n, c in enumerate(text, 1):
                 value = self.extend(value, np.array([ord(c)], np.uint64))
@@ -93,11 +93,6 @@ class PieceModel:
         ids[np.repeat(outside, count)] = self.byte_ids[np.frombuffer(data, np.uint8)]
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` encode."""
-        data = b"".join(bytes([self.byte_values[i]]) if i in self.byte_values else self.texts[i].encode() for i in ids)
-        return data.decode()[1:]
-
 
 class PieceLattice:
     """Piece choices at every position of some texts, with their probabilities.
@@ -253,7 +248,7 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, temperature: flo
     ``model_path`` is a SentencePiece model file that the driver can read; it is sent to the executors.
 
     Columns: ``doc_id``, ``sample`` (1 to k), ``pieces`` (ids), ``n_pieces``, ``log_prob``,
-    ``perturbed`` and ``inclusion``.  Decoding ``pieces`` gives the text back exactly.  A null
+    ``perturbed`` and ``inclusion``.  :func:`decode_pieces` gives the text back exactly.  A null
     text counts as empty and has one segmentation, the leading blank.  Rows with equal ids and
     texts get equal samples.
     """
@@ -279,3 +274,35 @@ def sample_pieces(docs: DataFrame, model_path: str, k: int = 2, temperature: flo
 
     schema = "doc_id long, sample int, pieces array<int>, n_pieces int, log_prob double, perturbed double, inclusion double"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sample, schema)
+
+
+def piece_bytes(model: bytes) -> dict[int, bytes]:
+    """The bytes that every piece id stands for; control, unknown and unused ids stand for none and are left out."""
+    sp, found = spm.SentencePieceProcessor(model_proto=model), {}
+    for i in range(sp.get_piece_size()):
+        piece = sp.id_to_piece(i)
+        if sp.is_byte(i):
+            found[i] = bytes([int(piece[3:-1], 16)])
+        elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
+            found[i] = piece.replace(BLANK, " ").encode()
+    return found
+
+
+def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces", text: str = "text") -> DataFrame:
+    """``encoded`` with the text that each list of piece ids in column ``pieces`` stands for, in column ``text``.
+
+    The blank that the model puts in front of a text is taken off.  Ids that stand for no
+    text (null, control, unknown, or not in the model) are passed over, bytes that are not
+    UTF-8 become U+FFFD, an empty list gives an empty text and a null list a null.  A column
+    that is already named ``text`` is replaced.
+    """
+    with open(model_path, "rb") as file:
+        shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(file.read()))
+
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        known = shared.value
+        joined = (None if ids.values is None else b"".join(known.get(i, b"") for i in ids.values.to_pylist()) for ids in lists)
+        return pa.array([data if data is None else data.decode(errors="replace").removeprefix(" ") for data in joined], pa.string())
+
+    return encoded.withColumn(text, decode(pieces))
