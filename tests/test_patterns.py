@@ -37,8 +37,9 @@ def test_missing_date_is_unusual(spark):
 
 def test_bounded_top_drivers_are_exact(spark):
     one_each = [("v", f"d{n}", "2013-01-01 10:00:00", str(n)) for n in range(1, 301)]
-    found = approx.approx_top_drivers(_trips(spark, one_each), first_buckets=8).collect()
-    assert [(r.hack_license, r.revenue) for r in found] == [(f"d{n}", float(n)) for n in (300, 299, 298, 297, 296)]
+    for buckets in (8, 1 << 16):
+        found = approx.approx_top_drivers(_trips(spark, one_each), buckets=buckets).collect()
+        assert [(r.hack_license, r.revenue) for r in found] == [(f"d{n}", float(n)) for n in (300, 299, 298, 297, 296)]
 
 
 def test_lone_cr_stays_inside_its_line(spark, run_dir):
