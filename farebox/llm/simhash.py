@@ -4,9 +4,11 @@ Every word pair of a text is hashed to 64 bits and votes for or against each
 bit, weighted by the length of its first word; the majority of every bit makes
 the fingerprint.  Similar texts share most votes and so most bits.
 
-The search cuts fingerprints into blocks.  Two fingerprints that differ in at
-most ``radius`` bits agree in all but ``radius`` blocks, so a table for every
-choice of the other blocks, each joined on those blocks' bits, finds every pair.
+The search cuts fingerprints into blocks and keeps a table for each.  Two fingerprints
+within the radius differ in few bits of at least one block: with 8 bits and three
+blocks, in two at most.  So every query looks up each of its blocks with all changes
+of that many bits, and finds every pair.  Of texts whose five-word sets have a
+similarity of 0.8 or more, about nine in ten pairs lie within 8 bits.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from farebox.llm.text_batches import saved
 
 BITS = 64
 MAX_WORD_WEIGHT = 8
+RADIUS = 8
 _WORD_GAP = r"[\x20\x09-\x0D]+"
 # Two 32-bit counters in one long: bit i of a hash adds to the low one, bit i + 32 to the high one.
 _LANES = (1 << 32) + 1
@@ -53,30 +56,53 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / F.lit(float(BITS))
 
 
-def within_radius(queries: DataFrame, table: DataFrame, radius: int = 3, blocks: int = 6, column: str = "fingerprint") -> DataFrame:
+def _signed(mask: int) -> int:
+    return mask - (1 << BITS) if mask >> (BITS - 1) else mask
+
+
+def _probes(radius: int, blocks: int) -> list[tuple[int, int, list[int]]]:
+    """For every block needed: its mask, how many of its bits may differ, and all such differences."""
+    found = []
+    for k in range(blocks):
+        # The allowances and one more for each block add up to radius + 1, so no pair within the radius exceeds them all.
+        allowed = (radius + 1 + k) // blocks - 1
+        low, high = BITS * k // blocks, BITS * (k + 1) // blocks
+        if allowed >= 0:
+            flips = [sum(1 << bit for bit in chosen) for n in range(allowed + 1) for chosen in combinations(range(low, high), n)]
+            found.append((_signed((1 << high) - (1 << low)), allowed, [_signed(flip) for flip in flips]))
+    return found
+
+
+def within_radius(queries: DataFrame, table: DataFrame, radius: int = RADIUS, blocks: int = 3, column: str = "fingerprint") -> DataFrame:
     """All pairs of a query fingerprint and a table fingerprint that differ in at most ``radius`` bits.
 
     Columns: ``fingerprint`` (of the queries), ``near`` (of the table) and
-    ``distance``.  Repeated fingerprints count once; nulls match nothing.
+    ``distance``.  Repeated fingerprints count once; nulls match nothing.  More blocks
+    mean fewer lookups for a query, but shorter blocks that more fingerprints share.
     """
-    if not 0 <= radius < blocks <= BITS:
-        raise ValueError("radius must be less than the number of blocks")
-    edges = [BITS * b // blocks for b in range(blocks + 1)]
-
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        own = df.where(F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
-        masks = [
-            sum(((1 << (edges[b + 1] - edges[b])) - 1) << edges[b] for b in chosen)
-            for chosen in combinations(range(blocks), blocks - radius)
-        ]
-        signed = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])
-        return own.select(name, F.posexplode(signed).alias("_table", "_mask")).select(
-            name, "_table", F.col(name).bitwiseAND(F.col("_mask")).alias("_block")
-        )
-
-    distance = F.bit_count(F.col(column).bitwiseXOR(F.col("near")))
-    pairs = tables(queries, column).join(tables(table, "near"), ["_table", "_block"])
-    return pairs.select(column, "near", distance.alias("distance")).where(F.col("distance") <= radius).distinct()
+    if not 0 <= radius < BITS or not 1 <= blocks <= BITS:
+        raise ValueError(f"radius must be from 0 to {BITS - 1} and blocks from 1 to {BITS}")
+    probes = _probes(radius, blocks)
+
+    def longs(values: list[int]) -> Column:
+        # One literal for all values: a call for each would take seconds.
+        return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+    own = queries.where(F.col(column).isNotNull()).select(column).distinct()
+    flips = F.array(*[longs(flips) for _, _, flips in probes])
+    masks = longs([mask for mask, _, _ in probes])
+    asked = own.select(column, F.posexplode(flips).alias("_table", "_flips")).select(column, "_table", F.explode("_flips").alias("_flip"))
+    asked = asked.select(column, "_table", F.col(column).bitwiseXOR(F.col("_flip")).bitwiseAND(F.get(masks, F.col("_table"))).alias("_block"))
+    known = table.where(F.col(column).isNotNull()).select(F.col(column).alias("near")).distinct()
+    known = known.select("near", F.posexplode(masks).alias("_table", "_mask")).select("near", "_table", F.col("near").bitwiseAND(F.col("_mask")).alias("_block"))
+
+    differing = F.col(column).bitwiseXOR(F.col("near"))
+    # A pair that several tables find is kept from the first of them.
+    first = F.lit(len(probes) - 1)
+    for k, (mask, allowed, _) in reversed(list(enumerate(probes[:-1]))):
+        first = F.when(F.bit_count(differing.bitwiseAND(F.lit(mask).cast("long"))) <= allowed, k).otherwise(first)
+    pairs = asked.join(known, ["_table", "_block"]).where((F.bit_count(differing) <= radius) & (F.col("_table") == first))
+    return pairs.select(column, "near", F.bit_count(differing).alias("distance"))
 
 
 def with_next_text(docs: DataFrame, chunks: int) -> DataFrame:
@@ -102,7 +128,7 @@ def with_next_text(docs: DataFrame, chunks: int) -> DataFrame:
     return rows.withColumns({"_place": F.row_number().over(order), "_next": F.lead("text").over(order)})
 
 
-def fingerprint_documents(docs: DataFrame, query_every: int = 50, radius: int = 3, chunks: int | None = None) -> DataFrame:
+def fingerprint_documents(docs: DataFrame, query_every: int = 50, radius: int = RADIUS, chunks: int | None = None) -> DataFrame:
     """Fingerprints of every text, of an edited text, and how alike they are.
 
     The edited text has its last quarter replaced by the beginning of the next
