@@ -101,7 +101,8 @@ def within_radius(queries: DataFrame, table: DataFrame, radius: int = RADIUS, bl
     first = F.lit(len(probes) - 1)
     for k, (mask, allowed, _) in reversed(list(enumerate(probes[:-1]))):
         first = F.when(F.bit_count(differing.bitwiseAND(F.lit(mask).cast("long"))) <= allowed, k).otherwise(first)
-    pairs = asked.join(known, ["_table", "_block"]).where((F.bit_count(differing) <= radius) & (F.col("_table") == first))
+    # Spark's size estimate misses how many lookups a query makes, so it must not choose to broadcast them.
+    pairs = asked.join(known.hint("merge"), ["_table", "_block"]).where((F.bit_count(differing) <= radius) & (F.col("_table") == first))
     return pairs.select(column, "near", F.bit_count(differing).alias("distance"))
 
 
