@@ -7,8 +7,8 @@ the fingerprint.  Similar texts share most votes and so most bits.
 The search cuts fingerprints into blocks and keeps a table for each.  Two fingerprints
 within the radius differ in few bits of at least one block: with 8 bits and three
 blocks, in two at most.  So every query looks up each of its blocks with all changes
-of that many bits, and finds every pair.  Of texts whose five-word sets have a
-similarity of 0.8 or more, about nine in ten pairs lie within 8 bits.
+of that many bits, and finds every pair.  Most pairs of texts whose five-word sets have
+a similarity of 0.8 or more lie within 8 bits.
 """
 
 from __future__ import annotations
