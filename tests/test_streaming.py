@@ -179,3 +179,23 @@ def test_snapshots_bound_the_fold(spark, run_dir):
     # Change sets up to the snapshot are pruned from the read.
     plan = snapped._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def _state_split(spark, run_dir, start):
+    """Into how many partitions a stream splits its state when the session asks for 40."""
+    from tests.fare_files import write_files
+
+    landing, cp = write_files(os.path.join(run_dir, "landing")), os.path.join(run_dir, "cp")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start(landing, os.path.join(run_dir, "out"), cp).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return len([name for name in os.listdir(os.path.join(cp, "state", "0")) if name.isdigit()])
+
+
+@pytest.mark.parametrize("by, count", [("date", 4), ("driver", 16)])
+def test_small_totals_have_few_state_partitions(spark, run_dir, by, count):
+    assert _state_split(spark, run_dir, lambda landing, out, cp: streaming.start_revenue_totals(spark, landing, by, out, cp, source_format="text")) == count
