@@ -199,3 +199,7 @@ def _state_split(spark, run_dir, start):
 @pytest.mark.parametrize("by, count", [("date", 4), ("driver", 16)])
 def test_small_totals_have_few_state_partitions(spark, run_dir, by, count):
     assert _state_split(spark, run_dir, lambda landing, out, cp: streaming.start_revenue_totals(spark, landing, by, out, cp, source_format="text")) == count
+
+
+def test_leaderboard_has_few_state_partitions(spark, run_dir):
+    assert _state_split(spark, run_dir, lambda landing, out, cp: streaming.start_top_drivers(spark, landing, out, cp, source_format="text")) == 16
