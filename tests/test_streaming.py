@@ -203,3 +203,7 @@ def test_small_totals_have_few_state_partitions(spark, run_dir, by, count):
 
 def test_leaderboard_has_few_state_partitions(spark, run_dir):
     assert _state_split(spark, run_dir, lambda landing, out, cp: streaming.start_top_drivers(spark, landing, out, cp, source_format="text")) == 16
+
+
+def test_final_days_have_few_state_partitions(spark, run_dir):
+    assert _state_split(spark, run_dir, lambda landing, out, cp: streaming.start_watermarked_daily_revenue(spark, landing, out, cp, source_format="text")) == 4
