@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.llm import ngram_join, personal_data, quality_rules, source_mix
 from farebox.sources.tables import read_table
@@ -81,3 +82,15 @@ def test_forest_catches_bad_documents_that_the_limits_pass(spark, data_dir):
     passed = judged.where("kept").join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality").agg({"kept": "count"}).collect()
     total, left = ({r.quality: r[1] for r in rows} for rows in (other, passed))
     assert left.get(0, 0) <= 0.15 * total[0] and left[1] >= 0.99 * total[1]
+
+
+def test_no_labelled_row_is_left_out(spark):
+    """The only bad row among 20,001 labelled ones comes last in the order of hashed ids."""
+    ids = spark.range(20_001).withColumnRenamed("id", "doc_id")
+    last = ids.orderBy(F.xxhash64("doc_id").desc()).first()[0]
+    # Made-up texts: 24 random words, and for the bad row marks only.
+    words = F.expr("concat_ws(' ', transform(sequence(1, 24), k -> if(doc_id = %d, concat('#$%%', k), hex(abs(hash(doc_id, k))))))" % last)
+    labels = ids.withColumn("quality", F.when(F.col("doc_id") == last, 0).otherwise(1))
+    judged = quality_rules.judge_quality(ids.withColumn("text", words), labels)
+    rejected = [r.doc_id for r in judged.where("not kept and not base_failed").collect()]
+    assert last in rejected and len(rejected) <= 101
