@@ -207,3 +207,12 @@ def test_leaderboard_has_few_state_partitions(spark, run_dir):
 
 def test_final_days_have_few_state_partitions(spark, run_dir):
     assert _state_split(spark, run_dir, lambda landing, out, cp: streaming.start_watermarked_daily_revenue(spark, landing, out, cp, source_format="text")) == 4
+
+
+def test_known_trips_are_kept_on_disk(spark, run_dir):
+    _, staged = _arrivals(spark, run_dir)
+    landing, cp = os.path.join(run_dir, "landing"), os.path.join(run_dir, "cp")
+    _deliver(staged[0], landing, 0)
+    streaming.start_unique_trips(spark, landing, os.path.join(run_dir, "out"), cp).awaitTermination()
+    with open(os.path.join(cp, "offsets", "0")) as file:
+        assert "RocksDBStateStoreProvider" in file.read()
