implausible_drivers: bring each driver's trips of a date together once

Symptom: the query wrote and read 337 MB of shuffle for 32 MB of trips, more than ten times its input.
Evidence: four groupings, by trip, by vehicle and date, by date and by driver, each had a shuffle of its own; the first three moved nearly every row again (145, 127 and 60 MB).
Fix: trips are shuffled by driver and date only, sorted once and numbered by vehicle and time; the last row of a date holds its counts, and only partial results by driver are shuffled after that. The largest group is one driver's trips of one date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 319 -> 261 s, shuffle 3.43 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 206 MB; at 6 GB of input CPU 1200 -> 889 s, shuffle 21.63 -> 10.60 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 772 -> 176 MB; with hot keys, at 1 GB of input CPU 297 -> 270 s, shuffle 3.10 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 206 MB.

@@ -20,14 +20,22 @@ def implausible_drivers(trips: DataFrame, max_trips: int = 100, max_vehicles: in
     A trip reported twice (same pickup time and vehicle) is one trip; revenue
     still counts every row.  Columns: ``hack_license``, ``implausible_days``,
     ``max_trips``, ``max_vehicles`` and ``revenue`` of all the driver's rows.
+
+    A driver's rows of one date are brought together once and numbered by vehicle and
+    time, so the last of them holds the date's counts.
     """
-    reports = _driver_trips(trips).groupBy("hack_license", "medallion", "pickup_datetime").agg(F.sum("total_amount").alias("amount"))
-    by_vehicle = reports.groupBy("hack_license", pickup_date(), "medallion").agg(F.count(F.lit(1)).alias("trips"), F.sum("amount").alias("amount"))
-    days = by_vehicle.groupBy("hack_license", "pickup_date").agg(F.sum("trips").alias("trips"), F.count(F.lit(1)).alias("vehicles"), F.sum("amount").alias("amount"))
-    odd = F.count_if((F.col("trips") > max_trips) | (F.col("vehicles") > max_vehicles))
+    day = Window.partitionBy("hack_license", "pickup_date")
+    by_trip = day.orderBy("medallion", "pickup_datetime")
+    counted = (
+        _driver_trips(trips)
+        .withColumn("pickup_date", pickup_date())
+        .withColumns({"trips": F.dense_rank().over(by_trip), "last": F.lead(F.lit(True)).over(by_trip).isNull()})
+        .withColumn("vehicles", F.dense_rank().over(day.orderBy("medallion")))
+    )
+    odd = F.count_if(F.col("last") & ((F.col("trips") > max_trips) | (F.col("vehicles") > max_vehicles)))
     return (
-        days.groupBy("hack_license")
-        .agg(odd.alias("implausible_days"), F.max("trips").alias("max_trips"), F.max("vehicles").alias("max_vehicles"), exact_revenue("amount"))
+        counted.groupBy("hack_license")
+        .agg(odd.alias("implausible_days"), F.max("trips").cast("long").alias("max_trips"), F.max("vehicles").cast("long").alias("max_vehicles"), exact_revenue())
         .where("implausible_days > 0")
     )
 

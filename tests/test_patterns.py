@@ -20,6 +20,15 @@ def test_implausible_driver_counts_a_repeated_report_once(spark):
     assert [tuple(r) for r in found] == [("d", 1, 3, 3, 13.0)]
 
 
+def test_implausible_days_are_counted_once_with_missing_vehicles_and_ids(spark):
+    at = "2013-01-0{} 08:00:00".format
+    rows = [(v, "d", at(day), "1") for day in (1, 2) for v in (None, "", "v1", "v1")] + [("v1", "d", at(3), "-2"), ("v1", "", at(1), "5"), ("v1", None, at(1), "5"), ("v1", "d", None, "5")]
+    found = patterns.implausible_drivers(_trips(spark, rows)).collect()
+    assert [tuple(r) for r in found] == [("d", 2, 3, 3, 6.0)]
+    assert patterns.implausible_drivers(_trips(spark, rows), 3, 3).count() == 0
+    assert patterns.implausible_drivers(_trips(spark, [])).count() == 0
+
+
 def test_shift_ends_only_after_more_than_the_gap(spark):
     rows = [("v1", "d", "2013-01-01 20:00:00", "5"), ("v2", "d", "2013-01-02 02:00:00", "6"), ("v2", "d", "2013-01-02 08:00:01", "7")]
     found = sorted(tuple(r) for r in patterns.driver_shifts(_trips(spark, rows)).collect())

@@ -29,6 +29,13 @@ def test_revenue_aggregates_before_one_shuffle(spark, tables):
     assert text.count("Exchange") == 1
 
 
+def test_implausible_drivers_move_their_trips_once(spark, tables):
+    plan = plan_of(q.implausible_drivers(spark, tables))
+    # The trips by driver and date, then partial results by driver.
+    assert plan.count("Exchange") == 2 and plan.count("Sort ") == 1
+    assert "partial_sum" in plan[: plan.rindex("Exchange")]
+
+
 def test_overall_top_k_takes_k_per_task(spark, tables):
     assert "TakeOrderedAndProject" in plan_of(q.top_drivers(spark, tables))
 
