repeated_trip_reports: group only the lines of repeated trips

Symptom: the query wrote and read 111 MB of shuffle for 46 MB of fare lines, though few trips are on more than one line.
Evidence: every valid line was shuffled with its ids by trip and file (54 MB) and again by trip (57 MB); of 937 thousand rows in the last step 15 thousand were kept.
Fix: a first pass counts 8-byte hashes of the trips and stores those that occur twice or more; a semi join then leaves only their lines for the unchanged grouping. Spark broadcasts the hashes only below its size limit. The lines are read and parsed twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 291 -> 263 s, shuffle 1.54 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.87 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 876 -> 730 s, shuffle 9.51 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 5.21 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 336 -> 503 MB; with hot keys, at 1 GB of input CPU 317 -> 295 s, shuffle 1.54 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.87 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 201 -> 101 MB.

@@ -132,10 +132,15 @@ def repeated_trip_reports(lines: DataFrame) -> DataFrame:
 
     Columns: the three ids, ``reports``, ``files``, ``revenue`` as the revenue jobs
     count it, and ``last_total``, the total on the line with the largest id.
+
+    Most trips are on one line only.  Counting hashes of the trips finds the others, so
+    that only their lines are grouped; different trips with one hash are told apart then.
+    The hashes are stored first, so Spark knows from their size how best to join them.
     """
     trip = ("medallion", "hack_license", "pickup_datetime")
-    trips = _valid_lines(lines, ("file_name", "line_id"), (*trip, "total_amount"))
-    by_file = trips.groupBy(*trip, "file_name").agg(
+    trips = _valid_lines(lines, ("file_name", "line_id"), (*trip, "total_amount")).withColumn("hash", F.xxhash64(*trip))
+    again = stored(trips.groupBy("hash").count().where("count > 1").select("hash"), "repeated-trips")
+    by_file = trips.join(again, "hash", "left_semi").groupBy(*trip, "file_name").agg(
         F.count(F.lit(1)).alias("reports"), F.sum("total_amount").alias("amount"), F.max(F.struct("line_id", "total_amount")).alias("last")
     )
     return by_file.groupBy(*trip).agg(

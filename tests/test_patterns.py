@@ -94,3 +94,12 @@ def test_repeated_reports_keep_the_last_total(spark):
     assert found == [
         ("v1", "h", at("2013-01-01 10:00:00"), 4, 3, 14.0, -2.0), ("v2", "h", at("2013-01-01 10:00:00"), 2, 2, 14.5, 7.5), ("v3", "h", at("2013-01-02 10:00:00"), 2, 2, 2.0, 1.0)
     ]
+
+
+def test_repeated_reports_with_missing_files_and_repeated_line_ids(spark):
+    pickup = "2013-01-01 10:00:00"
+    # Made-up lines: one without a file name, one without an id, and two totals under one id.
+    lines = [(1, None, None, _line("v1", pickup, 5)), (None, "a.csv", None, _line("v1", pickup, 9)), (7, "a.csv", None, _line("v1", pickup, 3)), (7, "a.csv", None, _line("v1", pickup, 2)), (8, "a.csv", None, _line("", pickup, 1))]
+    found = [tuple(r) for r in patterns.repeated_trip_reports(spark.createDataFrame(lines, LINES)).collect()]
+    assert found == [("v1", "h", datetime.fromisoformat(pickup), 4, 2, 19.0, 3.0)]
+    assert patterns.repeated_trip_reports(spark.createDataFrame([], LINES)).count() == 0

@@ -36,6 +36,12 @@ def test_implausible_drivers_move_their_trips_once(spark, tables):
     assert "partial_sum" in plan[: plan.rindex("Exchange")]
 
 
+def test_only_lines_of_repeated_trips_are_shuffled_whole(spark, tables):
+    plan = plan_of(q.repeated_trip_reports(spark, tables))
+    assert "LeftSemi" in plan
+    assert "Exchange hashpartitioning" not in plan[plan.index("LeftSemi") :]
+
+
 def test_overall_top_k_takes_k_per_task(spark, tables):
     assert "TakeOrderedAndProject" in plan_of(q.top_drivers(spark, tables))
 
